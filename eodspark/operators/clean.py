@@ -99,14 +99,18 @@ def cleaned_rows(raw: DataFrame, backfill: bool = True) -> DataFrame:
     staged = raw.select(
         *ROW_KEY,
         *[typed[c].alias(c) for c in PRICE_FIELDS],
-        F.col("timestamp").alias("raw_timestamp"),
-        F.to_json(F.struct(*[F.col(c) for c in PRICE_FIELDS]),
-                  {"ignoreNullFields": "false"}).alias("raw_row_json"),
+        F.struct(*[F.col(c) for c in PRICE_FIELDS]).alias("_raw"),
     )
     with_date = staged.withColumn("trade_date", parse_trade_date(F.col("timestamp")))
-    return with_date.withColumn(
+    reason = with_date.withColumn(
         "error_reason",
         error_reason(F.col("symbol"), F.col("timestamp"), F.col("trade_date")))
+    # Raw values are only kept (and only serialised) for rejected rows.
+    rejected = F.col("error_reason").isNotNull()
+    return reason.select(
+        *[c for c in reason.columns if c != "_raw"],
+        F.when(rejected, F.col("_raw.timestamp")).alias("raw_timestamp"),
+        F.when(rejected, F.to_json(F.col("_raw"), {"ignoreNullFields": "false"})).alias("raw_row_json"))
 
 
 def validate_keys(cleaned: DataFrame) -> DataFrame:
@@ -143,13 +147,14 @@ def _rank_key(valid: Column) -> Column:
         F.concat_ws("/", F.col("source_file"), F.col("row_index").cast("string")))
 
 
-def latest_file_wins(cleaned: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """One bar per (symbol, trade_date) from valid rows.
+def ranked_rows(cleaned: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Each bar's winning row plus every rejected row, in one shuffle.
 
-    The winner is the row from the greatest ``source_file``, then the lowest
-    ``row_index``; within one file that is the file's first row for the key,
-    so the within-file and across-file rules collapse into one ranking.
-    ``order`` may give another precedence (a list of sort columns).
+    Valid rows are ranked per (symbol, trade_date): the greatest
+    ``source_file`` wins, then the lowest ``row_index``; within one file that
+    is the file's first row for the key, so the within-file and across-file
+    rules collapse into one ranking. ``order`` may give another precedence
+    (a list of sort columns). Rejected rows rank alone and all survive.
 
     The ranking shuffles on (symbol, trade_date): a key holds at most one
     row per delivered file, so no task receives an unbounded group, however
@@ -160,10 +165,18 @@ def latest_file_wins(cleaned: DataFrame, order: list[Column] | None = None) -> D
     valid = F.col("error_reason").isNull()
     keyed = cleaned.withColumn("_key", _rank_key(valid))
     w = Window.partitionBy("_key", "trade_date").orderBy(*order)
-    return (keyed
-            .withColumn("_rank", F.row_number().over(w))
-            .filter((F.col("_rank") == 1) & valid)
-            .select(*BAR_COLUMNS))
+    return (keyed.withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") == 1)
+            .drop("_key", "_rank"))
+
+
+def latest_file_wins(cleaned: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """One bar per (symbol, trade_date) from valid rows (see ``ranked_rows``)."""
+    return winners(ranked_rows(cleaned, order))
+
+
+def winners(ranked: DataFrame) -> DataFrame:
+    return ranked.filter(F.col("error_reason").isNull()).select(*BAR_COLUMNS)
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
@@ -173,10 +186,34 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
 # --- rejects, counts, projections -------------------------------------------
 
+def _rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows meeting ``condition``, without a Filter node.
+
+    A plain filter on a cleaned column would be pushed below the cleaning
+    projection, copying the date parser into the predicate and running it
+    twice per row. Exploding a zero-or-one element list selects the same
+    rows while every expression is still computed once.
+    """
+    picked = F.explode_outer(F.when(condition, F.array(F.struct(*columns))))
+    return (df.select(picked.alias("_picked"))
+            .filter(F.col("_picked").isNotNull())
+            .select("_picked.*"))
+
+
+def _reject_columns(run_time: Column) -> list[Column]:
+    return [F.col(c) for c in ROW_KEY] + [
+        F.col("error_reason"), F.col("raw_timestamp"), F.col("raw_row_json"),
+        run_time.cast("timestamp").alias("execution_timestamp")]
+
+
 def row_rejects(cleaned: DataFrame, run_time: Column) -> DataFrame:
-    return (cleaned.filter(F.col("error_reason").isNotNull())
-            .select(*ROW_KEY, "error_reason", "raw_timestamp", "raw_row_json",
-                    run_time.cast("timestamp").alias("execution_timestamp")))
+    """Rejected rows with their raw values, straight from cleaned rows."""
+    return _rows_where(cleaned, F.col("error_reason").isNotNull(), _reject_columns(run_time))
+
+
+def ranked_rejects(ranked: DataFrame, run_time: Column) -> DataFrame:
+    """Rejected rows taken from ``ranked_rows`` output."""
+    return ranked.filter(F.col("error_reason").isNotNull()).select(*_reject_columns(run_time))
 
 
 def file_rejects(unreadable: DataFrame, run_time: Column) -> DataFrame:
@@ -230,9 +267,9 @@ def to_long_names(bars: DataFrame) -> DataFrame:
 def legacy_rows(cleaned_without_backfill: DataFrame) -> DataFrame:
     """Rows kept by the older loader: symbol and parsed date present; no
     de-duplication."""
-    kept = cleaned_without_backfill.filter(
-        F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
-    return to_long_names(kept)
+    kept = F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()
+    return _rows_where(cleaned_without_backfill, kept,
+                       [F.col(short).alias(long) for short, long in LONG_NAMES])
 
 
 def legacy_rejects(cleaned_without_backfill: DataFrame, run_time: Column) -> DataFrame:
@@ -240,9 +277,11 @@ def legacy_rejects(cleaned_without_backfill: DataFrame, run_time: Column) -> Dat
     missing_date = F.col("trade_date").isNull()
     reason = F.concat_ws("|", F.when(missing_symbol, F.lit(MISSING_PK)),
                          F.when(missing_date, F.lit(INVALID_DATE)))
-    return (cleaned_without_backfill.filter(missing_symbol | missing_date)
-            .select(*ROW_KEY, reason.alias("error_reason"), "raw_timestamp", "raw_row_json",
-                    run_time.cast("timestamp").alias("execution_timestamp")))
+    return _rows_where(cleaned_without_backfill, missing_symbol | missing_date,
+                       [F.col(c) for c in ROW_KEY] + [
+                           reason.alias("error_reason"), F.col("raw_timestamp"),
+                           F.col("raw_row_json"),
+                           run_time.cast("timestamp").alias("execution_timestamp")])
 
 
 def legacy_summary(cleaned_without_backfill: DataFrame) -> DataFrame:

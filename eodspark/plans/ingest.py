@@ -65,12 +65,13 @@ def ingest_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFra
     unreadable = files.filter(~F.col("readable")).select("source_file")
 
     rows = bar_rows(price_rows, price_files).join(readable, "source_file", "left_semi")
-    cleaned = clean.cleaned_rows(rows)
-    incoming = stage(spark, wh, clean.latest_file_wins(cleaned), "incoming")
-    merge_into_bars(spark, wh, incoming)
+    # One ranking pass yields both the winning bars and the rejected rows.
+    ranked = stage(spark, wh, clean.ranked_rows(clean.cleaned_rows(rows)), "ranked")
+    merge_into_bars(spark, wh, clean.winners(ranked))
 
     when = F.lit(run_time).cast("timestamp")
-    append_rejects(spark, wh, clean.reject_records(cleaned, unreadable, when))
+    rejects = clean.ranked_rejects(ranked, when).unionByName(clean.file_rejects(unreadable, when))
+    append_rejects(spark, wh, rejects)
     record_mark(spark, wh)
 
     names = files.select("source_file")
@@ -88,9 +89,8 @@ def legacy_load_bars(spark: SparkSession, price_rows: DataFrame, price_files: Da
     surviving row under the long column names, logs rejects and counts.
     Returns the rows appended in this run."""
     cleaned = clean.cleaned_rows(bar_rows(price_rows, price_files), backfill=False)
-    staged = stage(spark, wh, cleaned, "legacy")
-    rows = clean.legacy_rows(staged)
+    rows = stage(spark, wh, clean.legacy_rows(cleaned), "legacy-rows")
     wh.append(rows, "long_bars")
-    append_rejects(spark, wh, clean.legacy_rejects(staged, F.lit(run_time).cast("timestamp")))
-    wh.append(clean.legacy_summary(staged), "load_counts")
+    append_rejects(spark, wh, clean.legacy_rejects(cleaned, F.lit(run_time).cast("timestamp")))
+    wh.append(clean.legacy_summary(cleaned), "load_counts")
     return rows

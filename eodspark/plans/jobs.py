@@ -20,7 +20,7 @@ from eodspark.operators import actions, clean, indicators, merge
 from eodspark.plans import adjust, ingest, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import ACTIONS, BAR_COLUMNS, UNIVERSE_BAR_COLUMNS
-from eodspark.session import fresh_dir
+from eodspark.session import fresh_dir, scratch_root
 from eodspark.sources.price_rows import bar_rows, price_file_names, unreadable_files
 from eodspark.sources.tables import read_source
 
@@ -74,6 +74,13 @@ def _universe_bars(spark: SparkSession, folder: str) -> DataFrame:
     return merge.universe_bars(_bars(spark, folder), _universe(spark, folder))
 
 
+def _kept(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, for plans that
+    read it twice (such as a scalar subquery over the same rows)."""
+    scratch_root(spark)
+    return df.checkpoint(eager=True)
+
+
 # --- price files and cleaning ------------------------------------------------------
 
 def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +212,7 @@ def refresh_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.snapshot_from_bars(_universe_bars(spark, folder))
+    return indicators.snapshot_from_bars(_kept(spark, _universe_bars(spark, folder)))
 
 
 def near_high_screen(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +225,7 @@ def adjusted_rolling_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjusted_near_high_screen(spark: SparkSession, folder: str) -> DataFrame:
-    ubars = _universe_bars(spark, folder)
+    ubars = _kept(spark, _universe_bars(spark, folder))
     recent = indicators.latest_rows(ubars, lookback_days=7 * 52)
     adjusted = actions.adjust_prices(recent, _t(spark, folder, "action_log"))
     snapshot = indicators.latest_snapshot(indicators.with_extremes(adjusted, horizons=(52,)))
