@@ -297,16 +297,44 @@ def pending(actions: DataFrame, action_log: DataFrame) -> DataFrame:
 
 # --- approval and logging ------------------------------------------------------
 
-def approved_keys(approvals: DataFrame) -> DataFrame:
-    """Action keys whose latest answers all say ``y`` (any case, padded).
+APPROVED = "approved"
+DECLINED = "declined"
+UNANSWERED = "unanswered"
+
+
+def latest_answers(approvals: DataFrame) -> DataFrame:
+    """Each action key's latest answer time and what it decided.
 
-    One aggregation per key: the maximum of (answered_at, not-yes) is a
-    not-yes answer exactly when some answer at the latest time is not yes.
+    The key is ``approved`` when every answer at its latest time says ``y``
+    (any case, padded), otherwise ``declined``. One aggregation per key: the
+    maximum of (answered_at, not-yes) is a not-yes answer exactly when some
+    answer at the latest time is not yes.
     """
     not_yes = F.coalesce(F.lower(strip_ws(F.col("answer"))) != "y", F.lit(True))
     latest = F.max(F.struct(F.col("answered_at").alias("at"), not_yes.alias("no")))
     return (approvals.groupBy(*ACTION_KEY).agg(latest.alias("_last"))
-            .filter(~F.col("_last.no")).select(*ACTION_KEY))
+            .select(*ACTION_KEY, F.col("_last.at").alias("answered_at"),
+                    F.when(F.col("_last.no"), F.lit(DECLINED)).otherwise(F.lit(APPROVED))
+                    .alias("review_status")))
+
+
+def approved_keys(approvals: DataFrame) -> DataFrame:
+    """Action keys whose latest answers all say ``y``."""
+    return (latest_answers(approvals)
+            .filter(F.col("review_status") == APPROVED).select(*ACTION_KEY))
+
+
+def review_queue(pending_actions: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Pending actions with their latest review answer, in review order.
+
+    Actions nobody answered yet are ``unanswered`` with a null
+    ``answered_at``; declined actions stay in the queue and come up again.
+    Rows are ordered by symbol and then by processing order.
+    """
+    return (pending_actions.join(latest_answers(approvals), ACTION_KEY, "left")
+            .withColumn("review_status", F.coalesce(F.col("review_status"), F.lit(UNANSWERED)))
+            .select(*pending_actions.columns, "review_status", "answered_at")
+            .orderBy("symbol", "action_order"))
 
 
 def approve(pending_actions: DataFrame, approvals: DataFrame | None,

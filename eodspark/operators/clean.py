@@ -231,6 +231,25 @@ def reject_records(cleaned: DataFrame, unreadable: DataFrame, run_time: Column)
     return row_rejects(cleaned, run_time).unionByName(file_rejects(unreadable, run_time))
 
 
+def reject_counts(cleaned: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Rejected rows per reason and file, per reason, and in total.
+
+    Rejected rows are counted per (reason, file) within each task before
+    anything moves, so the shuffle carries one partial count per task, reason
+    and file. An unreadable file counts once as ``CSV_READ_ERROR``. A row
+    with a null ``source_file`` is the total of its reason; the row with both
+    null is the total of all rejects.
+    """
+    rejected = _rows_where(cleaned, F.col("error_reason").isNotNull(),
+                           [F.col("source_file"), F.col("error_reason")])
+    per_file = rejected.groupBy("error_reason", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    files = unreadable.select(F.lit(CSV_READ_ERROR).alias("error_reason"), "source_file",
+                              F.lit(1).cast("bigint").alias("n"))
+    return (per_file.unionByName(files)
+            .rollup("error_reason", "source_file")
+            .agg(F.sum("n").cast("bigint").alias("rejected_rows")))
+
+
 def load_summary(cleaned: DataFrame) -> DataFrame:
     """Rows read, kept, rejected and dropped as repeats, per file and total.
 

@@ -132,6 +132,11 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return clean.load_summary(_cleaned(spark, folder))
 
 
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    unreadable = unreadable_files(_t(spark, folder, "price_files"))
+    return clean.reject_counts(_cleaned(spark, folder), unreadable)
+
+
 def legacy_load_bars(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "legacy-load")
     return ingest.legacy_load_bars(spark, _t(spark, folder, "price_rows"),
@@ -224,12 +229,18 @@ def adjusted_rolling_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.rolling_extremes(adjusted)
 
 
-def adjusted_near_high_screen(spark: SparkSession, folder: str) -> DataFrame:
+def adjusted_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The 52-week snapshot on back-adjusted prices. Only bars of the last 52
+    weeks reach the latest date's frame, so only they are adjusted."""
     ubars = _kept(spark, _universe_bars(spark, folder))
     recent = indicators.latest_rows(ubars, lookback_days=7 * 52)
     adjusted = actions.adjust_prices(recent, _t(spark, folder, "action_log"))
-    snapshot = indicators.latest_snapshot(indicators.with_extremes(adjusted, horizons=(52,)))
-    return indicators.near_high_screen(snapshot, NEAR_HIGH_THRESHOLD)
+    return indicators.latest_snapshot(indicators.with_extremes(adjusted, horizons=(52,)))
+
+
+def adjusted_near_high_screen(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.near_high_screen(adjusted_latest_snapshot(spark, folder),
+                                       NEAR_HIGH_THRESHOLD)
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +321,11 @@ def pending_actions(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(spark, "pending_actions")
 
 
+def action_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    waiting = actions.pending(_candidates(spark, folder), _t(spark, folder, "action_log"))
+    return actions.review_queue(waiting, _t(spark, folder, "approvals"))
+
+
 def approve_actions(spark: SparkSession, folder: str) -> DataFrame:
     waiting = actions.pending(_candidates(spark, folder), _t(spark, folder, "action_log"))
     return actions.approve(waiting, _t(spark, folder, "approvals"), approve_all=False)
