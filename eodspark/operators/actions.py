@@ -163,6 +163,17 @@ def blended_factor(legs: Column, close: Column) -> Column:
             .otherwise((close + sum_rp) / ((sum_r + 1.0) * close)))
 
 
+def with_effect_markers(parsed: DataFrame) -> DataFrame:
+    """Announcements naming a split, bonus or rights issue.
+
+    Only these can yield a factor; dividends and other purposes are set
+    aside before the prior-close lookup.
+    """
+    p = F.col("purpose")
+    return parsed.filter(p.contains(SPLIT_MARKER) | p.contains(BONUS_MARKER)
+                         | p.contains(RIGHTS_MARKER))
+
+
 def action_parts(joined: DataFrame) -> DataFrame:
     """Every announcement (from ``with_prior_close``) with all factor parts."""
     p = F.col("purpose")

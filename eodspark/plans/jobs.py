@@ -261,7 +261,7 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = _parsed(spark, folder)
+    parsed = actions.with_effect_markers(_parsed(spark, folder))
     return actions.action_parts(actions.with_prior_close(parsed, _bars(spark, folder)))
 
 
