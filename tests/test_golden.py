@@ -185,6 +185,32 @@ def test_four_week_extremes(spark):
     assert [lows[d] for d in sorted(lows)] == [100, 95, 90, 90, 90, None]
 
 
+def test_extreme_ties_go_to_the_earliest_day(spark):
+    bars = _bars(spark, [
+        ("BBB", D(2022, 3, 1), 50.0, 40.0, 45.0),
+        ("BBB", D(2022, 3, 2), 60.0, 40.0, 45.0),
+        ("BBB", D(2022, 3, 3), None, None, 45.0),
+        ("BBB", D(2022, 3, 4), 60.0, 45.0, 45.0),
+        ("BBB", D(2022, 3, 7), 50.0, 40.0, 45.0),
+        ("BBB", D(2022, 3, 8), 60.0, 41.0, 45.0),
+        ("CCC", D(2022, 3, 2), 70.0, 70.0, 70.0),
+    ])
+    got = {(r.symbol, r.trade_date): r for r in
+           indicators.rolling_extremes(bars, horizons=(4, 52)).collect()}
+    last = got[("BBB", D(2022, 3, 8))]
+    assert (last.week_high_4, last.week_high_4_date) == (60, D(2022, 3, 2))
+    assert (last.week_low_4, last.week_low_4_date) == (50, D(2022, 3, 1))
+    assert (last.week_high_52_date, last.week_low_52_date) == (D(2022, 3, 2), D(2022, 3, 1))
+    gap = got[("BBB", D(2022, 3, 3))]
+    assert (gap.week_high_4, gap.week_high_4_date) == (60, D(2022, 3, 2))
+    other = got[("CCC", D(2022, 3, 2))]
+    assert (other.week_high_4, other.week_high_4_date) == (70, D(2022, 3, 2))
+    lows = {r.trade_date: (r.week_low_4, r.week_low_4_date) for r in
+            indicators.rolling_extremes(bars, horizons=(4,), low_source="low").collect()
+            if r.symbol == "BBB"}
+    assert lows[D(2022, 3, 8)] == (40, D(2022, 3, 1))
+
+
 def test_horizon_must_be_positive(spark):
     with pytest.raises(ValueError):
         indicators.extreme_exprs(0)
