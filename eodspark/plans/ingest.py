@@ -64,7 +64,10 @@ def ingest_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFra
     readable = files.filter(F.col("readable")).select("source_file")
     unreadable = files.filter(~F.col("readable")).select("source_file")
 
-    rows = bar_rows(price_rows, price_files).join(readable, "source_file", "left_semi")
+    # One name per file: broadcast after a size check rather than shuffling
+    # the price rows by file name.
+    rows = bar_rows(price_rows, price_files).join(merge.broadcast_if_small(readable),
+                                                  "source_file", "left_semi")
     # One ranking pass yields both the winning bars and the rejected rows.
     ranked = stage(spark, wh, clean.ranked_rows(clean.cleaned_rows(rows)), "ranked")
     merge_into_bars(spark, wh, clean.winners(ranked))

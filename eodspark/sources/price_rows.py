@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodspark.functions.text import ends_with_csv
+from eodspark.operators.merge import broadcast_if_small
 from eodspark.schemas import PRICE_FIELDS
 
 
@@ -56,8 +57,9 @@ def spread(df: DataFrame) -> DataFrame:
 def bar_rows(price_rows: DataFrame, price_files: DataFrame) -> DataFrame:
     """Data rows of readable ``.csv`` files, fields exactly as given."""
     rows = spread(price_rows).filter(ends_with_csv(F.col("source_file")))
-    # Few files are unreadable; adaptive execution broadcasts this side
-    # when its measured size is small and keeps a shuffle join otherwise.
-    rows = rows.join(unreadable_files(price_files), "source_file", "left_anti")
+    # The unreadable list holds one name per file, never rows. Broadcast
+    # after a size check, it keeps the price rows from being shuffled by
+    # file name, which would send all rows of one huge file to one task.
+    rows = rows.join(broadcast_if_small(unreadable_files(price_files)), "source_file", "left_anti")
     return rows.select("source_file", F.col("row_index").cast("bigint"),
                        *[F.col(c).cast("string") for c in PRICE_FIELDS])
