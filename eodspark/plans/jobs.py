@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.operators import actions, clean, indicators, merge
+from eodspark.operators import actions, clean, gaps, indicators, merge
 from eodspark.plans import adjust, ingest, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import ACTIONS, BAR_COLUMNS, UNIVERSE_BAR_COLUMNS
@@ -124,6 +124,10 @@ def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
     return _bars(spark, folder)
 
 
+def symbol_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return gaps.history_gaps(_bars(spark, folder))
+
+
 def to_long_names(spark: SparkSession, folder: str) -> DataFrame:
     return clean.to_long_names(_bars(spark, folder))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eodspark.functions.dates import parse_trade_date
-from eodspark.operators import actions, clean, indicators
+from eodspark.operators import actions, clean, gaps, indicators
 from eodspark.plans import adjust
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import PRICE_FIELDS, RAW_ROWS
@@ -266,3 +266,18 @@ def test_approvals_take_latest_answer(spark):
     ], "symbol string, exec_date date, action_type string, answer string, answered_at timestamp")
     keys = {(r.symbol, r.action_type) for r in actions.approved_keys(answers).collect()}
     assert keys == {("A", "Bonus"), ("D", "Rights")}
+
+
+def test_history_gaps_count_market_days_between_bars(spark):
+    days = [D(2023, 1, 2), D(2023, 1, 3), D(2023, 1, 4), D(2023, 1, 5), D(2023, 1, 9)]
+    rows = [("AAA", d, 10.0, 9.0, 9.5) for d in days]
+    rows += [("BBB", D(2023, 1, 2), 5.0, 4.0, 4.5), ("BBB", D(2023, 1, 5), 5.0, 4.0, 4.5),
+             ("BBB", D(2023, 1, 9), 5.0, 4.0, 4.5)]
+    # CCC lists late and has no gap; DDD misses only the last market day before its bar.
+    rows += [("CCC", D(2023, 1, 5), 1.0, 1.0, 1.0), ("CCC", D(2023, 1, 9), 1.0, 1.0, 1.0)]
+    rows += [("DDD", D(2023, 1, 4), 1.0, 1.0, 1.0), ("DDD", D(2023, 1, 9), 1.0, 1.0, 1.0)]
+    got = sorted(tuple(r) for r in gaps.history_gaps(_bars(spark, rows)).collect())
+    assert got == [
+        ("BBB", D(2023, 1, 2), D(2023, 1, 5), D(2023, 1, 3), D(2023, 1, 4), 2),
+        ("DDD", D(2023, 1, 4), D(2023, 1, 9), D(2023, 1, 5), D(2023, 1, 5), 1),
+    ]
