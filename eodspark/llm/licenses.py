@@ -12,6 +12,7 @@ Everything runs as DataFrame functions.
 from __future__ import annotations
 
 import json
+import math
 import re
 
 from pyspark.ml.classification import LogisticRegression
@@ -67,10 +68,11 @@ class LicenseModel:
         self.families, self.bias, self.weights, self.calibration = families, bias, weights, calibration
         self.anchors = sorted(word for word in {word for gram in weights for word in gram.split()} if not _common(word))
 
-    def with_lead(self, rows: DataFrame, grams: Column) -> DataFrame:
+    def with_lead(self, rows: DataFrame, grams: Column, least: float = float("-inf")) -> DataFrame:
         """``rows`` with ``found``: the likeliest family and its lead over the
-        unknown class. Each step is a column of its own, so that Spark does
-        not repeat it for every class."""
+        unknown class, if that is at least ``least``; other rows go. Each step
+        is a column of its own, and rows are chosen by exploding a list of one
+        or none, so that Spark does not compute a step again for each use."""
         table = F.from_json(F.lit(json.dumps(self.weights)), "map<string, array<double>>")
         known = F.array_intersect(grams, F.array(*map(F.lit, self.weights)))
         logits = F.aggregate(F.transform("known", lambda gram: F.try_element_at(table, gram)),
@@ -78,7 +80,8 @@ class LicenseModel:
         last = len(self.families) - 1
         best = F.array_max(F.array(*(F.struct((F.get("logits", F.lit(k)) - F.get("logits", F.lit(last))).alias("lead"),
                                               F.lit(self.families[k]).alias("family")) for k in range(last))))
-        return rows.withColumn("known", known).withColumn("logits", logits).withColumn("found", best)
+        return rows.withColumn("known", known).withColumn("logits", logits).withColumn(
+            "found", F.explode(F.filter(F.array(best), lambda family: family["lead"] >= least)))
 
     def probability(self, lead: Column) -> Column:
         slope, bias = self.calibration
@@ -149,9 +152,10 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     lines = (documents.select("doc_id", "text").filter(F.arrays_overlap(words(F.col("text")), anchors))
              .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
              .withColumn("words", words(F.col("text"))).filter(F.arrays_overlap("words", anchors)))
-    return (model.with_lead(lines, _grams(F.col("words")))
+    slope, bias = model.calibration
+    least = (math.log(LEAST_PROBABILITY / (1 - LEAST_PROBABILITY)) - bias) / slope
+    return (model.with_lead(lines, _grams(F.col("words")), least)
             .withColumn("probability", model.probability(F.col("found.lead")))
-            .filter(F.col("probability") >= LEAST_PROBABILITY)
             .withColumn("overlap", _overlap(_pairs(F.col("words")), F.col("found.family")))
             .select("doc_id", "paragraph", "found.family", "probability", "overlap",
                     (F.col("overlap") >= LEAST_OVERLAP).alias("confirmed"), "text"))
