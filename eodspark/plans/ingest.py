@@ -30,7 +30,9 @@ def files_to_load(price_rows: DataFrame, price_files: DataFrame, ledger: DataFra
 
 
 def merge_into_bars(spark: SparkSession, wh: Warehouse, incoming: DataFrame) -> None:
-    """Upsert ``incoming`` bars into the stored table, year by year."""
+    """Upsert ``incoming`` bars into the stored table, year by year. They are
+    staged first, because the merge reads them more than once."""
+    incoming = stage(spark, wh, incoming, "incoming")
     years = bar_years(incoming)
     if not years:
         return
@@ -91,7 +93,8 @@ def legacy_load_bars(spark: SparkSession, price_rows: DataFrame, price_files: Da
     """The older loader: no date backfill, no de-duplication; appends every
     surviving row under the long column names, logs rejects and counts.
     Returns the rows appended in this run."""
-    cleaned = clean.cleaned_rows(bar_rows(price_rows, price_files), backfill=False)
+    cleaned = stage(spark, wh, clean.cleaned_rows(bar_rows(price_rows, price_files), backfill=False),
+                    "legacy-cleaned")
     rows = stage(spark, wh, clean.legacy_rows(cleaned), "legacy-rows")
     wh.append(rows, "long_bars")
     append_rejects(spark, wh, clean.legacy_rejects(cleaned, F.lit(run_time).cast("timestamp")))

@@ -33,7 +33,8 @@ PENDING_AS_OF = dt.date(2025, 1, 10)
 
 
 def _run_time() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """Now, with its zone: a time without one would be read as local time."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,7 +72,11 @@ def _universe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _universe_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.universe_bars(_bars(spark, folder), _universe(spark, folder))
+    """Bars of the universe. Rows are ranked per symbol, so those of other
+    symbols are dropped before the ranking shuffles anything."""
+    members = merge.broadcast_if_small(_universe(spark, folder))
+    rows = _cleaned(spark, folder).join(members, "symbol", "left_semi")
+    return clean.latest_file_wins(rows).select(*UNIVERSE_BAR_COLUMNS)
 
 
 def _kept(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -84,6 +89,10 @@ def _kept(spark: SparkSession, df: DataFrame) -> DataFrame:
 # --- price files and cleaning ------------------------------------------------------
 
 def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All price rows; files that cannot be read go to the reject table."""
+    unreadable = unreadable_files(_t(spark, folder, "price_files"))
+    ingest.append_rejects(spark, _warehouse(spark, folder, "read-files"),
+                          clean.file_rejects(unreadable, F.lit(_run_time())))
     return _raw(spark, folder)
 
 
@@ -113,7 +122,9 @@ def validate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_records(spark: SparkSession, folder: str) -> DataFrame:
     unreadable = unreadable_files(_t(spark, folder, "price_files"))
-    return clean.reject_records(_cleaned(spark, folder), unreadable, F.lit(_run_time()))
+    wh = _warehouse(spark, folder, "rejects")
+    ingest.append_rejects(spark, wh, clean.reject_records(_cleaned(spark, folder), unreadable, F.lit(_run_time())))
+    return wh.read(spark, "rejects")
 
 
 def dedupe_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eodspark import schemas
-from eodspark.sources.tables import read_table, write_table
+from eodspark.sources.tables import read_stored, read_table, write_table
 
 INDICATORS = T.StructType(
     [f for f in schemas.BARS.fields if f.name != "timestamp"]
@@ -104,9 +104,8 @@ def bar_years(df: DataFrame) -> list[int]:
 
 def read_bar_years(spark: SparkSession, wh: Warehouse, years: list[int], name: str = "bars") -> DataFrame:
     """The stored bars of the given years; the filter prunes partitions."""
-    try:
-        df = spark.read.parquet(wh.path(name))
-    except Exception:
+    df = read_stored(spark, wh.path(name))
+    if df is None:
         return wh.read(spark, name)
     return (df.filter(F.col(YEAR).isin(years))
             .select(*[df[f.name].cast(f.dataType).alias(f.name) for f in TABLES[name].fields]))

@@ -16,14 +16,24 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` as it lies there; None if there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table with its declared columns; absent reads as empty.
+    """A stored table with its declared columns; absent reads as empty. Any
+    other fault, such as a damaged file, is raised.
 
     Partition columns used only for layout (such as ``year``) are dropped.
     """
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_stored(spark, path)
+    if df is None:
         return empty(spark, schema)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 

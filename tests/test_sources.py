@@ -8,6 +8,8 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+
 from eodspark.plans.warehouse import Warehouse
 from eodspark.session import fresh_dir
 from eodspark.sources import price_files, tables
@@ -60,6 +62,46 @@ def test_archives_read_like_plain_files(spark):
     assert [r.source_file for r in unreadable.collect()] == ["20210626_eq.csv"]
 
 
+def _bar(symbol):
+    return f"{symbol},EQ,1,1,1,7,1,1,1,1,23-JUN-2021,1,X"
+
+
+def test_names_that_repeat_or_need_encoding(spark, tmp_path):
+    for place in ("one", "two"):
+        (tmp_path / place).mkdir()
+        (tmp_path / place / "x (1)+é%20.csv").write_text(STANDARD + "\n" + _bar(place) + "\n")
+        with zipfile.ZipFile(tmp_path / f"{place}.zip", "w") as zf:
+            zf.writestr("x.csv", STANDARD + "\n" + _bar(place) + "\n")
+    rows, unreadable = price_files.read_bar_files(spark, str(tmp_path))
+    assert sorted((r.source_file, r.symbol) for r in rows.collect()) == [("x (1)+é%20.csv", "one"), ("x (1)+é%20.csv", "two")]
+    assert unreadable.count() == 0
+    rows, unreadable = price_files.read_bar_archives(spark, str(tmp_path))
+    assert sorted((r.source_file, r.symbol) for r in rows.collect()) == [("x.csv", "one"), ("x.csv", "two")]
+    assert unreadable.count() == 0
+
+
+def test_line_breaks_in_quotes_and_wide_headers(spark, tmp_path):
+    broken = STANDARD + '\n"A\nB",EQ,1,1,1,7,1,1,1,1,23-JUN-2021,1,X\n\n' + _bar("C") + "\n"
+    wide = ",".join(f"extra{i}" for i in range(70)) + "," + STANDARD + "\n" + "," * 70 + _bar("W") + "\n"
+    for name, text in (("broken.csv", broken), ("wide.csv", wide)):
+        (tmp_path / name).write_text(text)
+    with zipfile.ZipFile(tmp_path / "all.zip", "w") as zf:
+        zf.writestr("broken.csv", broken)
+        zf.writestr("wide.csv", wide)
+    for read in (price_files.read_bar_files, price_files.read_bar_archives):
+        rows, unreadable = read(spark, str(tmp_path))
+        assert sorted((r.source_file, r.row_index, r.symbol, r.timestamp, r.isin) for r in rows.collect()) == [
+            ("broken.csv", 0, "A\nB", "23-JUN-2021", "X"), ("broken.csv", 1, "C", "23-JUN-2021", "X"),
+            ("wide.csv", 0, "W", "23-JUN-2021", "X")]
+        assert unreadable.count() == 0
+
+
+def test_damaged_table_is_not_taken_for_an_absent_one(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        tables.read_table(spark, str(tmp_path), schemas.BARS).count()
+
+
 def test_absent_table_reads_empty(spark):
     df = tables.read_table(spark, fresh_dir(spark, "absent"), schemas.BARS)
     assert df.count() == 0 and df.schema == schemas.BARS
@@ -90,3 +132,15 @@ def test_stream_last_arrival_wins_and_restart_adds_nothing(spark):
     assert wh.read(spark, "rejects").count() == 1
     assert sorted(r.source_file for r in wh.read(spark, "loaded_files").collect()) == [
         "20210623_eq.csv", "20210623_eq_rev1.csv"]
+
+
+def test_stream_skips_files_of_the_ledger(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(landing, "20210623_eq (1).csv", STANDARD + "\n" + _bar("AAA") + "\n", dt.datetime(2021, 6, 24))
+    _land(landing, "20210623_eq (2).csv", STANDARD + "\n" + _bar("BBB") + "\n", dt.datetime(2021, 6, 24))
+    wh = Warehouse(fresh_dir(spark, "stream-test"))
+    wh.write(spark.createDataFrame([("20210623_eq (1).csv",)], "source_file string"), "loaded_files")
+    ingest_stream.start(spark, landing, wh, fresh_dir(spark, "stream-test-checkpoint"), dt.datetime(2021, 8, 1)).awaitTermination()
+    assert [b.symbol for b in ingest_stream.stream_bars(spark, wh).collect()] == ["BBB"]
+    assert sorted(r.source_file for r in wh.read(spark, "loaded_files").collect()) == [
+        "20210623_eq (1).csv", "20210623_eq (2).csv"]
