@@ -136,7 +136,7 @@ def convert(spark: SparkSession, arc_folder: str, warc_folder: str, least_bytes:
     order = F.struct("captured", "archive", "position")
     large = F.length("payload") >= least_bytes
     latest = (records.filter(large).groupBy("payload_digest").agg(F.max(order).alias("latest")))
-    size = records.agg(F.sum(F.length("payload"))).first()[0] or 0
+    size, count = records.agg(F.coalesce(F.sum(F.length("payload")), F.lit(0)), F.count("*")).first()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -145,9 +145,9 @@ def convert(spark: SparkSession, arc_folder: str, warc_folder: str, least_bytes:
     other = F.when(large & (F.col("latest") != order), F.col("latest"))
     (records.join(latest, "payload_digest", "left")
      .select(*records.columns, other["archive"].alias("to_archive"), other["position"].alias("to_position"))
-     .repartition(max(1, -(-size // FILE_BYTES)), F.xxhash64("archive", "position"))
      .mapInPandas(write, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", RECORD_END.decode()).option("compression", "gzip")
+     .option("maxRecordsPerFile", max(1, FILE_BYTES * count // max(1, size)))
      .option("zlib.compress.level", "BEST_SPEED").text(warc_folder))
 
 
