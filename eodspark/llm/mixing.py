@@ -97,6 +97,9 @@ def mix(rows: DataFrame, size: Column, max_passes: int = MAX_PASSES, schedules:
     earlier = Window.partitionBy("rank").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (_with_source(sums, sources)
               .select("rank", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("start")))
+    # One row per source and slice, broadcast after a size check, so that
+    # documents are shuffled once, for the running sums.
+    starts = broadcast_if_small(starts)
     within = Window.partitionBy("rank", "slice").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (_with_source(packed.select("*", part), sources).join(starts, ["rank", "slice"])
               .withColumn("place", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0))))
