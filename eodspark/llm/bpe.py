@@ -20,9 +20,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # White space as the Unicode standard lists it.
@@ -157,28 +159,42 @@ def default_ranks() -> bytes:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def _portions(texts: pd.Series) -> Iterator[list[str]]:
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text or "")
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about SCAN_CHARS, with the place of the first."""
+    portion, size, start = [], 0, 0
+    for at, text in enumerate(texts):
+        portion.append(text.as_py() or "")
         size += len(portion[-1])
-        if size >= SCAN_CHARS:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
-
-
-def encode(text: Column, ranks: bytes) -> Column:
-    """``ids`` of a text's tokens and ``ends``, the byte offset at which each
-    ends in the text's UTF-8, so that any token can be traced to its place.
-    Nulls and empty texts have no tokens."""
-    @pandas_udf("ids array<int>, ends array<int>")
-    def of(texts: pd.Series) -> pd.DataFrame:
+        if size >= SCAN_CHARS or at + 1 == len(texts):
+            yield start, portion
+            portion, size, start = [], 0, at + 1
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(arrays))
+
+
+def encode(documents: DataFrame, ranks: bytes, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` columns of every document with the ``ids`` of its tokens
+    and ``ends``, the byte offset at which each ends in the text's UTF-8, so
+    that any token can be traced to its place. Null and empty texts have no
+    tokens; repeated rows stay repeated. Results leave the Python task after
+    every ``SCAN_CHARS`` characters, so its memory follows the longest text."""
+    numbers = T.ArrayType(T.IntegerType())
+    schema = T.StructType([documents.schema[key] for key in keys]
+                          + [T.StructField("ids", numbers), T.StructField("ends", numbers)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(ranks)
-        ids = [found for portion in _portions(texts) for found in words.encode(portion)]
-        return pd.DataFrame({"ids": ids, "ends": [np.cumsum(words.lengths[x], dtype=np.int32) for x in ids]})
-    return of(text)
+        for batch in batches:
+            for start, texts in _portions(batch.column(0)):
+                ids = list(words.encode(texts))
+                ends = [np.cumsum(words.lengths[x], dtype=np.int32) for x in ids]
+                kept = batch.slice(start, len(texts)).columns[1:]
+                yield pa.RecordBatch.from_arrays([*kept, _lists(ids), _lists(ends)], [*keys, "ids", "ends"])
+
+    return documents.select("text", *keys).mapInArrow(run, schema)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:

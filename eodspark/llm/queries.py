@@ -33,11 +33,10 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text
     that they decode to."""
     ranks = bpe.default_ranks()
-    ids = F.col("tokens.ids")
-    return (read(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("tokens"))
-            .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                    F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256")))
+    return (bpe.encode(read(spark, folder, "documents"), ranks)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256")))
 
 
 def quality_model(spark: SparkSession, folder: str) -> quality.Discriminant:

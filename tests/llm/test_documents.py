@@ -51,14 +51,15 @@ def test_split_equals_pattern_on_random_strings():
 
 def test_encode_and_decode_columns(spark):
     ranks = bpe.default_ranks()
-    rows = (documents(spark, ODD).withColumn("t", bpe.encode(F.col("text"), ranks))
-            .withColumn("back", bpe.decode(F.col("t.ids"), ranks)).collect())
+    rows = (bpe.encode(documents(spark, ODD), ranks, ("doc_id", "size"))
+            .withColumn("back", bpe.decode(F.col("ids"), ranks)).collect())
+    assert len(rows) == len(ODD)
     for row in rows:
-        plain = (row.text or "").encode()
+        plain = (ODD[row.doc_id] or "").encode()
         assert bytes(row.back) == plain
-        assert (row.t.ends[-1] if row.t.ends else 0) == len(plain)
-        assert len(row.t.ids) == len(row.t.ends)
-    assert documents(spark, []).select(bpe.encode(F.col("text"), ranks)).count() == 0
+        assert (row.ends[-1] if row.ends else 0) == len(plain)
+        assert len(row.ids) == len(row.ends)
+    assert bpe.encode(documents(spark, []), ranks).count() == 0
 
 
 def brute_fingerprint(text):
