@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the place in the text of each."""
-    return (docs.select("doc_id", "source", bpe.encode(F.col("text"), bpe.default_ranks()).alias("tokens"))
-            .select("doc_id", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.ends"))
+    return (bpe.encode(docs, bpe.default_ranks(), ("doc_id", "source"))
+            .select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", "ends"))
 
 
 STAGES = [
