@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import clean, merge
 from eodspark.plans.warehouse import (
-    Warehouse, bar_years, read_bar_years, replace_bar_years, stage,
+    Staging, Warehouse, bar_months, read_bar_months, replace_bar_months,
 )
 from eodspark.schemas import ROW_KEY
-from eodspark.sources.price_rows import bar_rows, price_file_names
+from eodspark.sources.price_files import read_price_tables
+from eodspark.sources.price_rows import bar_rows, price_file_names, unreadable_files
 
 
 def files_to_load(price_rows: DataFrame, price_files: DataFrame, ledger: DataFrame,
@@ -30,26 +31,29 @@ def files_to_load(price_rows: DataFrame, price_files: DataFrame, ledger: DataFra
 
 
 def merge_into_bars(spark: SparkSession, wh: Warehouse, incoming: DataFrame) -> None:
-    """Upsert ``incoming`` bars into the stored table, year by year. They are
-    staged first, because the merge reads them more than once."""
-    incoming = stage(spark, wh, incoming, "incoming")
-    years = bar_years(incoming)
-    if not years:
-        return
-    existing = read_bar_years(spark, wh, years)
-    replace_bar_years(spark, wh, merge.upsert_bars(existing, incoming))
+    """Upsert ``incoming`` bars into the stored table, rewriting the months
+    they touch. They are staged first, because the merge reads them more than
+    once."""
+    with Staging(spark, wh) as stage:
+        incoming = stage(incoming, "incoming")
+        months = bar_months(incoming)
+        if months:
+            existing = read_bar_months(spark, wh, months)
+            replace_bar_months(spark, wh, merge.upsert_bars(existing, incoming))
 
 
 def append_rejects(spark: SparkSession, wh: Warehouse, rejects: DataFrame) -> None:
     """Append rejects not yet recorded under their (file, row) key."""
-    fresh = rejects.join(wh.read(spark, "rejects").select(*ROW_KEY), ROW_KEY, "left_anti")
-    wh.append(stage(spark, wh, fresh, "rejects"), "rejects")
+    with Staging(spark, wh) as stage:
+        fresh = rejects.join(wh.read(spark, "rejects").select(*ROW_KEY), ROW_KEY, "left_anti")
+        wh.append(stage(fresh, "rejects"), "rejects")
 
 
 def record_mark(spark: SparkSession, wh: Warehouse) -> None:
     """Append the latest stored trade date as a mark if it is new."""
-    mark = merge.new_marks(wh.read(spark, "load_marks"), wh.read(spark, "bars").select("trade_date"))
-    wh.append(stage(spark, wh, mark, "marks"), "load_marks")
+    with Staging(spark, wh) as stage:
+        mark = merge.new_marks(wh.read(spark, "load_marks"), wh.read(spark, "bars").select("trade_date"))
+        wh.append(stage(mark, "marks"), "load_marks")
 
 
 def ingest_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFrame,
@@ -61,42 +65,59 @@ def ingest_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFra
     greatest file name, then the lowest row index. Order of writes: bars,
     rejects, marks, then the ledger.
     """
-    ledger = wh.read(spark, "loaded_files")
-    files = stage(spark, wh, files_to_load(price_rows, price_files, ledger, reload_all), "files")
-    readable = files.filter(F.col("readable")).select("source_file")
-    unreadable = files.filter(~F.col("readable")).select("source_file")
-
-    # One name per file: broadcast after a size check rather than shuffling
-    # the price rows by file name.
-    rows = bar_rows(price_rows, price_files).join(merge.broadcast_if_small(readable),
-                                                  "source_file", "left_semi")
-    # One ranking pass yields both the winning bars and the rejected rows.
-    ranked = stage(spark, wh, clean.ranked_rows(clean.cleaned_rows(rows)), "ranked")
-    merge_into_bars(spark, wh, clean.winners(ranked))
+    with Staging(spark, wh) as stage:
+        ledger = wh.read(spark, "loaded_files")
+        files = stage(files_to_load(price_rows, price_files, ledger, reload_all), "files")
+        readable = files.filter(F.col("readable")).select("source_file")
+        unreadable = files.filter(~F.col("readable")).select("source_file")
+
+        # One name per file: broadcast after a size check rather than shuffling
+        # the price rows by file name.
+        rows = bar_rows(price_rows, price_files).join(merge.broadcast_if_small(readable),
+                                                      "source_file", "left_semi")
+        # One ranking pass yields both the winning bars and the rejected rows.
+        ranked = stage(clean.ranked_rows(clean.cleaned_rows(rows)), "ranked")
+        merge_into_bars(spark, wh, clean.winners(ranked))
+
+        when = F.lit(run_time).cast("timestamp")
+        rejects = clean.ranked_rejects(ranked, when).unionByName(clean.file_rejects(unreadable, when))
+        append_rejects(spark, wh, rejects)
+        record_mark(spark, wh)
+
+        names = files.select("source_file")
+        if reload_all:
+            wh.write(names.distinct(), "loaded_files")
+        else:
+            added = names.join(merge.clean_ledger(ledger), "source_file", "left_anti")
+            wh.append(stage(added, "ledger"), "loaded_files")
+    return wh.read(spark, "bars")
 
-    when = F.lit(run_time).cast("timestamp")
-    rejects = clean.ranked_rejects(ranked, when).unionByName(clean.file_rejects(unreadable, when))
-    append_rejects(spark, wh, rejects)
-    record_mark(spark, wh)
 
-    names = files.select("source_file")
-    if reload_all:
-        wh.write(names.distinct(), "loaded_files")
-    else:
-        added = names.join(merge.clean_ledger(ledger), "source_file", "left_anti")
-        wh.append(stage(spark, wh, added, "ledger"), "loaded_files")
-    return wh.read(spark, "bars")
+def ingest_folder(spark: SparkSession, path: str, wh: Warehouse, run_time: dt.datetime,
+                  reload_all: bool = False) -> DataFrame:
+    """``ingest_bars`` for the headed CSV price files below ``path``.
+
+    Files that the ledger lists are not opened. The ledger knows files by
+    name, so files of one name in several folders load together, and count as
+    unreadable only if none of them has a header.
+    """
+    loaded = None if reload_all else merge.clean_ledger(wh.read(spark, "loaded_files"))
+    rows, files = read_price_tables(spark, path, loaded)
+    with Staging(spark, wh) as stage:
+        files = stage(files.groupBy("source_file").agg(F.max("header_line").alias("header_line")), "price-files")
+        return ingest_bars(spark, stage(rows, "price-rows"), files, wh, run_time, reload_all)
 
 
 def legacy_load_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFrame,
                      wh: Warehouse, run_time: dt.datetime) -> DataFrame:
     """The older loader: no date backfill, no de-duplication; appends every
-    surviving row under the long column names, logs rejects and counts.
-    Returns the rows appended in this run."""
-    cleaned = stage(spark, wh, clean.cleaned_rows(bar_rows(price_rows, price_files), backfill=False),
-                    "legacy-cleaned")
-    rows = stage(spark, wh, clean.legacy_rows(cleaned), "legacy-rows")
-    wh.append(rows, "long_bars")
-    append_rejects(spark, wh, clean.legacy_rejects(cleaned, F.lit(run_time).cast("timestamp")))
-    wh.append(clean.legacy_summary(cleaned), "load_counts")
-    return rows
+    surviving row under the long column names, logs rejects, unreadable files
+    and counts. Returns the long table after the run."""
+    when = F.lit(run_time).cast("timestamp")
+    with Staging(spark, wh) as stage:
+        cleaned = stage(clean.cleaned_rows(bar_rows(price_rows, price_files), backfill=False), "legacy-cleaned")
+        wh.append(clean.legacy_rows(cleaned), "long_bars")
+        append_rejects(spark, wh, clean.legacy_rejects(cleaned, when)
+                       .unionByName(clean.file_rejects(unreadable_files(price_files), when)))
+        wh.append(clean.legacy_summary(cleaned), "load_counts")
+    return wh.read(spark, "long_bars")

@@ -136,7 +136,7 @@ def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.history_gaps(_bars(spark, folder))
+    return gaps.history_gaps(_kept(spark, _bars(spark, folder).select("symbol", "trade_date")))
 
 
 def to_long_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,8 +348,8 @@ def approve_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_actions(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "log-actions", ("action_log",))
-    before = wh.read(spark, "action_log").select("log_id")
-    adjust.apply_corporate_actions(
+    before = _t(spark, folder, "action_log").select("log_id")
+    adjust.log_approved_actions(
         spark, _t(spark, folder, "announcements"), _bars(spark, folder),
         _t(spark, folder, "approvals"), wh, _run_time())
     return wh.read(spark, "action_log").join(before, "log_id", "left_anti")
@@ -366,5 +366,5 @@ def adjust_prices(spark: SparkSession, folder: str) -> DataFrame:
 def apply_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "corporate-actions", ("action_log",))
     return adjust.apply_corporate_actions(
-        spark, _t(spark, folder, "announcements"), _bars(spark, folder),
+        spark, _t(spark, folder, "announcements"), _kept(spark, _bars(spark, folder)),
         _t(spark, folder, "approvals"), wh, _run_time())

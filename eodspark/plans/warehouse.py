@@ -1,7 +1,7 @@
 """The tables a deployment keeps, under one root folder.
 
-Every table is Parquet. ``bars`` is partitioned by the year of its trade
-date so that an upsert rewrites only the years it touches. A table that was
+Every table is Parquet. ``bars`` is partitioned by the month of its trade
+date so that an upsert rewrites only the months it touches. A table that was
 never written reads as empty with its declared schema.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eodspark import schemas
-from eodspark.sources.tables import read_stored, read_table, write_table
+from eodspark.sources.tables import read_stored, read_table, remove_folder, write_table
 
 INDICATORS = T.StructType(
     [f for f in schemas.BARS.fields if f.name != "timestamp"]
@@ -49,7 +49,8 @@ TABLES: dict[str, T.StructType] = {
     "load_counts": LOAD_COUNTS,
 }
 
-YEAR = "year"
+# Partition column of bar tables: 202106 for June 2021.
+MONTH = "month"
 
 
 @dataclass(frozen=True)
@@ -73,39 +74,62 @@ class Warehouse:
         self.write(df, name, mode="append")
 
 
-def stage(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str,
-          partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a fresh staging folder and read it back.
+class Staging:
+    """Intermediate tables of one run, each in a fresh folder.
 
-    This cuts the lineage at a durable point: a lost executor later costs a
-    re-read, not a recomputation of everything upstream, and a table being
-    replaced is never read and written by the same plan.
+    Calling it writes a DataFrame and reads it back. This cuts the lineage at a
+    durable point: a lost executor later costs a re-read, not a recomputation
+    of everything upstream, and a table being replaced is never read and
+    written by the same plan. The folders are removed at the end of the
+    ``with`` block, also after a failure, so nothing that reads them may leave it.
     """
-    path = wh.staging(name)
-    write_table(df, path, "overwrite", partition_by)
-    return spark.read.parquet(path)
 
+    def __init__(self, spark: SparkSession, wh: Warehouse):
+        self.spark, self.wh = spark, wh
+        self.made: list[str] = []
 
-def replace_bar_years(spark: SparkSession, wh: Warehouse, merged: DataFrame, name: str = "bars") -> None:
-    """Replace the year partitions present in ``merged`` and keep the rest."""
-    staged = stage(spark, wh, merged.withColumn(YEAR, F.year("trade_date")), f"{name}-merged", [YEAR])
-    (staged.select(*TABLES[name].fieldNames(), YEAR).write
-     .mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(YEAR)
-     .parquet(wh.path(name)))
+    def __enter__(self) -> Staging:
+        return self
 
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.wh.staging(name)
+        self.made.append(path)
+        write_table(df, path)
+        return self.spark.read.parquet(path)
 
-def bar_years(df: DataFrame) -> list[int]:
-    """Distinct years of ``trade_date``: one small row per calendar year."""
-    return sorted(r[0] for r in df.select(F.year("trade_date")).distinct().collect()
-                  if r[0] is not None)
+    def __exit__(self, *fault) -> None:
+        for path in self.made:
+            remove_folder(self.spark, path)
 
 
-def read_bar_years(spark: SparkSession, wh: Warehouse, years: list[int], name: str = "bars") -> DataFrame:
-    """The stored bars of the given years; the filter prunes partitions."""
+def with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.year("trade_date") * 100 + F.month("trade_date"))
+
+
+def replace_bar_months(spark: SparkSession, wh: Warehouse, merged: DataFrame, name: str = "bars") -> None:
+    """Replace the month partitions present in ``merged`` and keep the rest.
+
+    Rows are gathered by month before the write, so a month has few files;
+    adaptive execution splits months too large for one task.
+    """
+    with Staging(spark, wh) as stage:
+        staged = stage(with_month(merged.select(*TABLES[name].fieldNames())), f"{name}-merged")
+        (staged.hint("rebalance", MONTH).write
+         .mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH)
+         .parquet(wh.path(name)))
+
+
+def bar_months(df: DataFrame) -> list[int]:
+    """Distinct months of ``trade_date``: one small row per calendar month."""
+    return sorted(r[0] for r in with_month(df).select(MONTH).distinct().collect() if r[0] is not None)
+
+
+def read_bar_months(spark: SparkSession, wh: Warehouse, months: list[int], name: str = "bars") -> DataFrame:
+    """The stored bars of the given months; the filter prunes partitions."""
     df = read_stored(spark, wh.path(name))
     if df is None:
         return wh.read(spark, name)
-    return (df.filter(F.col(YEAR).isin(years))
+    return (df.filter(F.col(MONTH).isin(months))
             .select(*[df[f.name].cast(f.dataType).alias(f.name) for f in TABLES[name].fields]))

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """A stored table with its declared columns; absent reads as empty. Any
     other fault, such as a damaged file, is raised.
 
-    Partition columns used only for layout (such as ``year``) are dropped.
+    Partition columns used only for layout (such as ``month``) are dropped.
     """
     df = read_stored(spark, path)
     if df is None:
@@ -38,9 +38,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    df.write.mode(mode).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, on any storage Spark reaches."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -12,7 +12,7 @@ import pytest
 
 from eodspark.plans.warehouse import Warehouse
 from eodspark.session import fresh_dir
-from eodspark.sources import price_files, tables
+from eodspark.sources import action_files, price_files, tables
 from eodspark.streaming import ingest_stream
 from eodspark import schemas
 
@@ -96,6 +96,17 @@ def test_line_breaks_in_quotes_and_wide_headers(spark, tmp_path):
         assert unreadable.count() == 0
 
 
+def test_action_files_are_read_by_position(spark, tmp_path):
+    (tmp_path / "corp_actions (1).csv").write_text(
+        '"Symbol","Company","Series","Purpose","Face value","Ex-date","Record date","More"\n'
+        '"AAA","A, B ""Ltd""","EQ","BONUS 1:2","10","5-Mar-2021","8-Mar-2021","-"\n'
+        "BBB,B,EQ,DIVIDEND\n")
+    rows = action_files.read_action_files(spark, str(tmp_path)).orderBy("row_index").collect()
+    assert [tuple(r) for r in rows] == [
+        ("corp_actions (1).csv", 0, "AAA", 'A, B "Ltd"', "EQ", "BONUS 1:2", "10", "5-Mar-2021", "8-Mar-2021"),
+        ("corp_actions (1).csv", 1, "BBB", "B", "EQ", "DIVIDEND", None, None, None)]
+
+
 def test_damaged_table_is_not_taken_for_an_absent_one(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):

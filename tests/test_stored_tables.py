@@ -2,14 +2,15 @@
 All rows are made up for the tests."""
 
 import datetime as dt
+import os
 import time
 
 from pyspark.sql import functions as F
 
-from eodspark.operators import merge
+from eodspark.operators import clean, merge
 from eodspark.plans import ingest, jobs, refresh
 from eodspark.plans.warehouse import Warehouse
-from eodspark.schemas import BARS, UNIVERSE_BAR_COLUMNS
+from eodspark.schemas import BARS, PRICE_FIELDS, UNIVERSE_BAR_COLUMNS
 from eodspark.session import fresh_dir
 
 
@@ -52,3 +53,75 @@ def test_extremes_are_written_back_by_key(spark):
         stored = wh.read(spark, "indicators").orderBy("trade_date").collect()
         assert [r.week_high_52 for r in stored] == expected
         assert [r.week_high_4 for r in stored] == [5.0, 5.0, None]
+
+
+def _files_below(folder):
+    return {os.path.join(at, name) for at, _, names in os.walk(folder.replace("file:", "")) for name in names}
+
+
+def test_a_folder_loads_once_and_leaves_other_months_alone(spark, tmp_path):
+    header = ",".join(PRICE_FIELDS).upper() + "\n"
+    (tmp_path / "20210630_eq (1).csv").write_text(
+        header + "AAA,EQ,1,1,1,5,1,1,1,1,30-JUN-2021,1,X\n,EQ,1,1,1,5,1,1,1,1,30-JUN-2021,1,X\n")
+    (tmp_path / "20210629_eq.csv").write_text("")
+    (tmp_path / "20210628_eq.csv").write_text(header)
+    wh = Warehouse(fresh_dir(spark, "folder-test"))
+    when = dt.datetime(2021, 8, 1, tzinfo=dt.timezone.utc)
+
+    def state():
+        return ([(r.symbol, r.trade_date, r.close) for r in wh.read(spark, "bars").orderBy("trade_date").collect()],
+                sorted((r.source_file, r.row_index, r.error_reason) for r in wh.read(spark, "rejects").collect()),
+                sorted(r.last_crawled_date for r in wh.read(spark, "load_marks").collect()),
+                sorted(r.source_file for r in wh.read(spark, "loaded_files").collect()))
+
+    june = ("AAA", dt.date(2021, 6, 30), 5.0)
+    rejects = [("20210629_eq.csv", -1, "CSV_READ_ERROR"), ("20210630_eq (1).csv", 1, "MISSING_PK")]
+    names = ["20210628_eq.csv", "20210629_eq.csv", "20210630_eq (1).csv"]
+    for _ in range(2):
+        ingest.ingest_folder(spark, str(tmp_path), wh, when)
+        assert state() == ([june], rejects, [dt.date(2021, 6, 30)], names)
+
+    stored = _files_below(wh.path("bars/month=202106"))
+    (tmp_path / "20210701_eq.csv").write_text(header + "AAA,EQ,1,1,1,6,1,1,1,1,1-JUL-2021,1,X\n")
+    ingest.ingest_folder(spark, str(tmp_path), wh, when)
+    assert state() == ([june, ("AAA", dt.date(2021, 7, 1), 6.0)], rejects,
+                       [dt.date(2021, 6, 30), dt.date(2021, 7, 1)], sorted([*names, "20210701_eq.csv"]))
+    assert stored and _files_below(wh.path("bars/month=202106")) == stored
+    assert not _files_below(wh.path("_staging"))
+
+    # A full reload forgets names that are no longer delivered.
+    (tmp_path / "20210701_eq.csv").rename(tmp_path / "20210701_eq_rev1.csv")
+    ingest.ingest_folder(spark, str(tmp_path), wh, when, reload_all=True)
+    assert state()[3] == sorted([*names, "20210701_eq_rev1.csv"])
+
+
+def test_older_loader_keeps_repeats_and_logs_unreadable_files(spark):
+    line = {**dict.fromkeys(PRICE_FIELDS, "1"), "symbol": "AAA", "timestamp": "23-JUN-2021"}
+    rows = spark.createDataFrame([("a.csv", n, *line.values()) for n in range(2)],
+                                 "source_file string, row_index long, " + ", ".join(f"`{c}` string" for c in line))
+    files = spark.createDataFrame([("a.csv", "SYMBOL"), ("b.csv", None)], "source_file string, header_line string")
+    wh = Warehouse(fresh_dir(spark, "legacy-test"))
+    loaded = ingest.legacy_load_bars(spark, rows, files, wh, dt.datetime(2021, 8, 1))
+    assert [(r.symbol, r.open_price, r.trade_date) for r in loaded.collect()] == [("AAA", 1.0, dt.date(2021, 6, 23))] * 2
+    assert [(r.source_file, r.error_reason) for r in wh.read(spark, "rejects").collect()] == [("b.csv", "CSV_READ_ERROR")]
+
+
+def test_long_names_hold_the_same_values(spark):
+    day = dt.date(2021, 6, 23)
+    bar = spark.createDataFrame(
+        [("AAA", "EQ", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7, 8.0, "x", 9, "IN", day)], BARS)
+    assert clean.to_long_names(bar).first().asDict() == {
+        "symbol": "AAA", "series": "EQ", "open_price": 1.0, "high_price": 2.0, "low_price": 3.0, "close_price": 4.0,
+        "last_price": 5.0, "prev_close": 6.0, "total_traded_qty": 7, "total_traded_val": 8.0, "trade_date": day,
+        "total_trades": 9, "isin": "IN"}
+
+
+def test_marks_and_the_range_still_to_load(spark):
+    one, two, three = (dt.date(2021, 6, d) for d in (21, 22, 23))
+    marks = spark.createDataFrame([(one,), (two,)], "last_crawled_date date")
+    assert merge.new_marks(marks, _bars(spark, [("A", two, 1.0)])).count() == 0
+    assert [r[0] for r in merge.new_marks(marks, _bars(spark, [("A", one, 1.0), ("A", three, 1.0)])).collect()] == [three]
+    assert merge.new_marks(marks, _bars(spark, []).limit(0)).count() == 0
+    assert [tuple(r) for r in merge.pending_date_range(marks, three).collect()] == [(two, three)]
+    assert merge.pending_date_range(marks, one).count() == 0
+    assert merge.pending_date_range(marks.limit(0), three).count() == 0
