@@ -70,10 +70,6 @@ def backfill_dates(normalized: DataFrame) -> DataFrame:
         backfilled_timestamp(F.col("timestamp"), F.col("source_file")).alias("timestamp"))
 
 
-def parse_trade_dates(with_timestamp: DataFrame) -> DataFrame:
-    return with_timestamp.select(*ROW_KEY, parse_trade_date(F.col("timestamp")).alias("trade_date"))
-
-
 def cleaned_rows(raw: DataFrame, backfill: bool = True) -> DataFrame:
     """Every raw row with typed fields, trade date and rejection reason.
 

@@ -83,19 +83,8 @@ def select_new_files(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
             .join(clean_ledger(ledger), "source_file", "left_anti"))
 
 
-def update_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
-    return clean_ledger(ledger).unionByName(loaded.select("source_file")).distinct()
-
-
-def high_water_mark(marks: DataFrame, bars: DataFrame) -> DataFrame:
-    """The marks plus the latest trade date when no mark equals it."""
-    latest = (bars.agg(F.max("trade_date").alias("last_crawled_date"))
-              .filter(F.col("last_crawled_date").isNotNull()))
-    return marks.select("last_crawled_date").unionByName(latest).distinct()
-
-
 def new_marks(marks: DataFrame, bars: DataFrame) -> DataFrame:
-    """Only the mark to append, if any."""
+    """The latest trade date, unless a mark equals it or there are no bars."""
     latest = (bars.agg(F.max("trade_date").alias("last_crawled_date"))
               .filter(F.col("last_crawled_date").isNotNull()))
     return latest.join(marks.select("last_crawled_date"), "last_crawled_date", "left_anti")

@@ -313,7 +313,7 @@ def blended_rights_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_factors(spark: SparkSession, folder: str) -> DataFrame:
-    return _candidates(spark, folder).select(*ACTIONS.fieldNames())
+    return actions.combine_factors(_parts(spark, folder))
 
 
 def order_actions(spark: SparkSession, folder: str) -> DataFrame:
