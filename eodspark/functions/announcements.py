@@ -32,6 +32,9 @@ RIGHTS_PRICE = SPLIT_OLD
 # Legs of a rights issue offered at several prices: new:old ... @ ... RS price.
 RIGHTS_LEG = r"(\d+):(\d+).*?@.*?RS\s*(" + NUM + ")"
 
+# Dividend per share: a rupee amount after the word, with no other figure between.
+DIVIDEND_AMOUNT = r"DIVIDEND[^0-9/]*" + SPLIT_OLD
+
 
 def first_match(text: Column, pattern: str, group: int = 1) -> Column:
     """Group of the leftmost match, or null when there is none."""

@@ -372,32 +372,37 @@ def logged_factors(action_log: DataFrame) -> DataFrame:
             .select(*ACTION_KEY, F.col("_first.adjustment_factor").alias("factor")))
 
 
-def symbol_factor_lists(action_log: DataFrame) -> DataFrame:
-    """Each symbol's logged actions as one list sorted by ex-date.
+def symbol_factor_lists(factors: DataFrame) -> DataFrame:
+    """Each symbol's factors as one list sorted by ex-date.
 
     The list is bounded by the distinct ex-dates and types of one symbol,
     not by data volume.
     """
-    return (logged_factors(action_log)
+    return (factors
             .groupBy("symbol")
             .agg(F.array_sort(F.collect_list(F.struct("exec_date", "factor"))).alias("_actions")))
 
 
-def with_cumulative_factor(bars: DataFrame, action_log: DataFrame,
-                           name: str = "adjustment_factor") -> DataFrame:
-    """``bars`` plus the product of factors of later-dated logged actions.
+def with_later_product(bars: DataFrame, factors: DataFrame, name: str) -> DataFrame:
+    """``bars`` plus the product of their symbol's ``factors`` (symbol,
+    exec_date, factor) dated after the bar, 1 when there is none.
 
     The per-symbol lists join the bars on symbol; adaptive execution
-    broadcasts them when the log is small and otherwise shuffles both sides
+    broadcasts them when they are small and otherwise shuffles both sides
     by symbol, a partitioning later per-symbol windows reuse.
     """
-    lists = symbol_factor_lists(action_log)
-    joined = bars.join(lists, "symbol", "left")
+    joined = bars.join(symbol_factor_lists(factors), "symbol", "left")
     later = F.filter(F.col("_actions"), lambda a: a["exec_date"] > F.col("trade_date"))
     factor = F.aggregate(later, F.lit(1.0), lambda acc, a: acc * a["factor"])
     return joined.withColumn(name, F.coalesce(factor, F.lit(1.0))).drop("_actions")
 
 
+def with_cumulative_factor(bars: DataFrame, action_log: DataFrame,
+                           name: str = "adjustment_factor") -> DataFrame:
+    """``bars`` plus the product of factors of later-dated logged actions."""
+    return with_later_product(bars, logged_factors(action_log), name)
+
+
 def cumulative_factors(bars: DataFrame, action_log: DataFrame) -> DataFrame:
     return with_cumulative_factor(bars.select("symbol", "trade_date"), action_log).select(
         "symbol", "trade_date", "adjustment_factor")

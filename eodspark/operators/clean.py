@@ -24,6 +24,7 @@ from eodspark.schemas import (
 EXPECTED_HEADER = [c.upper() for c in PRICE_FIELDS]
 
 MISSING_PK = "MISSING_PK"
+MISSING_SYMBOL = "MISSING_SYMBOL"
 INVALID_DATE = "INVALID_DATE"
 CSV_READ_ERROR = "CSV_READ_ERROR"
 
@@ -182,7 +183,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
 # --- rejects, counts, projections -------------------------------------------
 
-def _rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
     """``columns`` of the rows meeting ``condition``, without a Filter node.
 
     A plain filter on a cleaned column would be pushed below the cleaning
@@ -204,7 +205,7 @@ def _reject_columns(run_time: Column) -> list[Column]:
 
 def row_rejects(cleaned: DataFrame, run_time: Column) -> DataFrame:
     """Rejected rows with their raw values, straight from cleaned rows."""
-    return _rows_where(cleaned, F.col("error_reason").isNotNull(), _reject_columns(run_time))
+    return rows_where(cleaned, F.col("error_reason").isNotNull(), _reject_columns(run_time))
 
 
 def ranked_rejects(ranked: DataFrame, run_time: Column) -> DataFrame:
@@ -236,7 +237,7 @@ def reject_counts(cleaned: DataFrame, unreadable: DataFrame) -> DataFrame:
     with a null ``source_file`` is the total of its reason; the row with both
     null is the total of all rejects.
     """
-    rejected = _rows_where(cleaned, F.col("error_reason").isNotNull(),
+    rejected = rows_where(cleaned, F.col("error_reason").isNotNull(),
                            [F.col("source_file"), F.col("error_reason")])
     per_file = rejected.groupBy("error_reason", "source_file").agg(F.count(F.lit(1)).alias("n"))
     files = unreadable.select(F.lit(CSV_READ_ERROR).alias("error_reason"), "source_file",
@@ -283,16 +284,16 @@ def legacy_rows(cleaned_without_backfill: DataFrame) -> DataFrame:
     """Rows kept by the older loader: symbol and parsed date present; no
     de-duplication."""
     kept = F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()
-    return _rows_where(cleaned_without_backfill, kept,
+    return rows_where(cleaned_without_backfill, kept,
                        [F.col(short).alias(long) for short, long in LONG_NAMES])
 
 
 def legacy_rejects(cleaned_without_backfill: DataFrame, run_time: Column) -> DataFrame:
     missing_symbol = F.col("symbol").isNull()
     missing_date = F.col("trade_date").isNull()
-    reason = F.concat_ws("|", F.when(missing_symbol, F.lit(MISSING_PK)),
+    reason = F.concat_ws("|", F.when(missing_symbol, F.lit(MISSING_SYMBOL)),
                          F.when(missing_date, F.lit(INVALID_DATE)))
-    return _rows_where(cleaned_without_backfill, missing_symbol | missing_date,
+    return rows_where(cleaned_without_backfill, missing_symbol | missing_date,
                        [F.col(c) for c in ROW_KEY] + [
                            reason.alias("error_reason"), F.col("raw_timestamp"),
                            F.col("raw_row_json"),

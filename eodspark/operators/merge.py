@@ -43,15 +43,18 @@ def insert_missing_bars(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 # --- universe --------------------------------------------------------------------
 
-def index_symbols(index_members: DataFrame, index_code: str) -> DataFrame:
-    """Distinct members of one index, trimmed and upper-cased."""
-    sym = F.upper(strip_ws(F.col("symbol")))
-    return (index_members.filter(F.col("index_code") == index_code)
-            .select(sym.alias("symbol"))
+def memberships(index_members: DataFrame) -> DataFrame:
+    """Distinct (index_code, symbol), symbols trimmed and upper-cased."""
+    return (index_members.select("index_code", F.upper(strip_ws(F.col("symbol"))).alias("symbol"))
             .filter(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
             .distinct())
 
 
+def index_symbols(index_members: DataFrame, index_code: str) -> DataFrame:
+    """Distinct members of one index."""
+    return memberships(index_members).filter(F.col("index_code") == index_code).select("symbol")
+
+
 def upsert_universe(current: DataFrame, index_members: DataFrame, index_code: str) -> DataFrame:
     """The membership list with the index's symbols added; none removed."""
     return current.select("symbol").unionByName(index_symbols(index_members, index_code)).distinct()

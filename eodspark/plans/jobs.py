@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.operators import actions, clean, gaps, indicators, merge
+from eodspark.operators import actions, clean, gaps, indicators, merge, studies
 from eodspark.plans import adjust, ingest, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import ACTIONS, BAR_COLUMNS, UNIVERSE_BAR_COLUMNS
@@ -158,6 +158,18 @@ def legacy_load_bars(spark: SparkSession, folder: str) -> DataFrame:
                                    _t(spark, folder, "price_files"), wh, _run_time())
 
 
+def legacy_load_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """What the older loader could not load, from its reject table."""
+    wh = _warehouse(spark, folder, "legacy-errors")
+    ingest.legacy_load_bars(spark, _t(spark, folder, "price_rows"), _t(spark, folder, "price_files"),
+                            wh, _run_time())
+    return wh.read(spark, "rejects").drop("execution_timestamp")
+
+
+def bar_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.bar_changes(_cleaned(spark, folder), _t(spark, folder, "price_files"))
+
+
 # --- files, ledger, marks, stored bars ---------------------------------------------
 
 def select_new_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,3 +380,32 @@ def apply_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
     return adjust.apply_corporate_actions(
         spark, _t(spark, folder, "announcements"), _kept(spark, _bars(spark, folder)),
         _t(spark, folder, "approvals"), wh, _run_time())
+
+
+# --- studies on adjusted prices -------------------------------------------------------
+
+def weekly_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.weekly_bars(adjust_prices(spark, folder))
+
+
+def unadjusted_price_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Jumps left in adjusted closes: actions missed, pending or wrong."""
+    bars, log = _kept(spark, _bars(spark, folder)), _t(spark, folder, "action_log")
+    parsed = actions.with_effect_markers(_parsed(spark, folder))
+    found = actions.combined_actions(actions.action_parts(actions.with_prior_close(parsed, bars)))
+    return studies.price_jumps(actions.adjust_prices(bars, log), log, actions.pending(found, log))
+
+
+def total_return_prices(spark: SparkSession, folder: str) -> DataFrame:
+    bars = _kept(spark, _bars(spark, folder).select("symbol", "trade_date", "close"))
+    return studies.total_return_prices(bars, _t(spark, folder, "action_log"), _parsed(spark, folder))
+
+
+def near_high_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-high screen replayed for every index. Rows of symbols in no
+    index are dropped before any ranking."""
+    members = merge.memberships(_t(spark, folder, "index_members"))
+    listed = merge.broadcast_if_small(members.select("symbol").distinct())
+    bars = clean.latest_file_wins(_cleaned(spark, folder).join(listed, "symbol", "left_semi"))
+    adjusted = actions.adjust_prices(bars, _t(spark, folder, "action_log"))
+    return studies.near_high_backtest(adjusted, members)
