@@ -17,11 +17,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the limit the join
-    falls back to a shuffle join, which adaptive execution may still turn
-    into a broadcast once it has measured both sides.
+    Rows are counted where they lie, so only counts are moved. Beyond the
+    limit the join falls back to a shuffle join, which adaptive execution may
+    still turn into a broadcast once it has measured both sides.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
