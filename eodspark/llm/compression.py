@@ -4,7 +4,8 @@ Running prose shrinks by a known amount for its length. Text that shrinks far
 more repeats itself; text that hardly shrinks is random or encoded data. Both
 are rejected by bands of the Zstandard ratio (compressed over plain bytes),
 over the whole text and over fixed chunks, so that a bad passage in a long
-text is seen as well.
+text is seen as well. The bands follow the ratios of all documents by length,
+inside fixed outer limits.
 """
 
 from __future__ import annotations
@@ -20,16 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 SYMBOLS = "#*$%&|<>"
-# (bytes from which a band holds, lowest ratio, highest ratio). Short texts
-# carry the frame's overhead and have little to repeat, so their bands are wide.
+# Outer limits: (bytes from which they hold, lowest ratio, highest ratio). Short
+# texts carry the frame's overhead and have little to repeat, so theirs are wide.
 BANDS = [(0, 0.0, 9.0), (128, 0.45, 1.10), (256, 0.43, 0.95), (512, 0.40, 0.85), (1024, 0.37, 0.78),
          (4096, 0.33, 0.74), (16384, 0.29, 0.72), (65536, 0.26, 0.71)]
 CHUNK_BYTES = 4096
-# Largest share of a text's chunks that may lie outside their band.
-BAD_CHUNKS = 0.25
+# A band reaches this many times the distance from the median to the upper
+# quartile to either side. Poor texts lie mostly below the median, so the upper
+# half tells how far ordinary ones scatter. Near copies can make the distance
+# tiny, so it counts as LEAST_SPREAD at least. Length classes with fewer texts
+# and chunks than LEAST_TEXTS have only the outer limits.
+REACH, LEAST_SPREAD, LEAST_TEXTS = 6, 0.005, 50
 LEVEL = 3
 _FIELDS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
-           "n_repeat_words": "long", "ratio": "double", "bad_chunks": "double", "in_band": "boolean"}
+           "n_repeat_words": "long", "ratio": "double", "classes": "array<int>", "ratios": "array<double>"}
+# Length classes of texts below 2 GB, the most that a row can hold.
+_CLASSES = 62
 
 
 def repeated_words(words: list, width: int = 3) -> int:
@@ -49,41 +56,70 @@ def _ratio(packer: zstandard.ZstdCompressor, data: bytes) -> float:
     return len(packer.compress(data)) / len(data) if data else 1.0
 
 
-def _in_band(ratio: float, size: int, bands: list) -> bool:
-    _, low, high = max(band for band in bands if band[0] <= size)
-    return low <= ratio <= high
+def length_class(size: int) -> int:
+    """Half octave of a size in bytes, from 0 for one byte."""
+    return (size * size).bit_length() - 1
 
 
-def measures(text: str, packer: zstandard.ZstdCompressor, bands: list) -> tuple:
+def measures(text: str, packer: zstandard.ZstdCompressor) -> tuple:
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
-    ratio = _ratio(packer, data)
     chunks = [data[at:at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
-    bad = sum(not _in_band(_ratio(packer, chunk), len(chunk), bands) for chunk in chunks) if len(chunks) > 1 else 0
-    share = bad / max(1, len(chunks))
+    parts = [data, *chunks] if len(chunks) > 1 else chunks
+    ratios = [_ratio(packer, part) for part in parts]
     return (len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), ratio, share,
-            _in_band(ratio, len(data), bands) and share <= BAD_CHUNKS)
+            len(lines) - len(set(lines)), repeated_words(words), ratios[0] if ratios else 1.0,
+            [length_class(len(part)) for part in parts], ratios)
 
 
-def text_measures(text: Column, bands: list = BANDS) -> Column:
-    """Word, symbol and repeat counts of a text, its compression ratio, the
-    share of chunks outside their band, and whether the text passes. Words
-    are split at ASCII white space. A null counts as an empty text, which has
-    no words, ratio 1 and passes."""
+def text_measures(text: Column) -> Column:
+    """Word, symbol and repeat counts of a text and its compression ratio,
+    then length classes and ratios of the whole text and of its chunks, if it
+    has several. Words are split at ASCII white space. A null counts as an
+    empty text, which has no words, ratio 1 and no length class."""
     @pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
     def of(texts: pd.Series) -> pd.DataFrame:
         packer = zstandard.ZstdCompressor(level=LEVEL)
-        return pd.DataFrame(list(map(measures, texts.fillna(""), repeat(packer), repeat(bands))), columns=list(_FIELDS))
+        return pd.DataFrame(list(map(measures, texts.fillna(""), repeat(packer))), columns=list(_FIELDS))
     return of(text)
 
 
+def learn_bands(measured: DataFrame) -> list[tuple[float, float]]:
+    """Lowest and highest ratio per length class, from ``copy`` (equal for
+    equal texts, which count once), ``classes`` and ``ratios``."""
+    parts = (measured.select("copy", "classes", "ratios").distinct()
+             .select(F.explode(F.arrays_zip("classes", "ratios")).alias("part")))
+    found = {row.length: row for row in parts.groupBy(F.col("part.classes").alias("length")).agg(
+        F.count("*").alias("n"), F.percentile_approx("part.ratios", [0.5, 0.75], 10_000).alias("at")).collect()}
+    bands = []
+    for length in range(_CLASSES):
+        _, low, high = max(band for band in BANDS if band[0] <= 2 ** (length / 2))
+        if length in found and found[length].n >= LEAST_TEXTS:
+            middle, upper = found[length].at
+            reach = REACH * max(LEAST_SPREAD, upper - middle)
+            low, high = max(low, middle - reach), min(high, middle + reach)
+        bands.append((low, high))
+    return bands
+
+
 def quality_rules(documents: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
-    """One row per document: its measures, ``base_failed`` for texts that are
-    too short or mostly repeat three-word windows, and ``kept`` for those
-    that pass both that and the compression bands. Repeated rows are judged
+    """One row per document: its measures, the share of ``bad_chunks`` outside
+    their band, ``in_band`` if neither the text nor any chunk is outside,
+    ``base_failed`` for texts that are too short or mostly repeat three-word
+    windows, and ``kept`` for those that pass both. Repeated rows are judged
     alike; columns other than ``doc_id`` and ``text`` are not read."""
+    measured = (documents.select("doc_id", F.xxhash64("text").alias("copy"), text_measures(F.col("text")).alias("m"))
+                .select("doc_id", "copy", "m.*").checkpoint())
+    lows, highs = map(F.lit, map(list, zip(*learn_bands(measured))))
+    outside = F.zip_with("classes", "ratios", lambda length, ratio: (
+        (ratio < F.get(lows, length)) | (ratio > F.get(highs, length))).cast("int"))
+    n_bad = F.aggregate("outside", F.lit(0), lambda total, bad: total + bad)
+    # The first part is the whole text.
+    n_bad_chunks = n_bad - F.get("outside", F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return (documents.select("doc_id", text_measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    return (measured.withColumn("outside", outside)
+            .withColumn("bad_chunks", F.when(F.size("outside") > 1, n_bad_chunks / (F.size("outside") - 1)).otherwise(0.0))
+            .withColumn("in_band", n_bad == 0)
+            .drop("copy", "classes", "ratios", "outside")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("in_band")))

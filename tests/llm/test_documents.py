@@ -3,6 +3,7 @@ All texts here are made up for the tests."""
 
 import hashlib
 import random
+import string
 import zlib
 
 import pandas as pd
@@ -176,6 +177,24 @@ def test_quality_rules(spark):
     assert compression.quality_rules(documents(spark, [])).count() == 0
 
 
+def encoded(seed, words):
+    """Words of random letters and digits, as in encoded data."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(string.ascii_letters + string.digits, k=12)) for _ in range(words))
+
+
+def test_compression_bands_follow_the_documents(spark):
+    """A third of a text, or one of its four chunks, is encoded data."""
+    ordinary = [varied(i, 1000 + 5 * i) for i in range(300)]
+    mixed = [varied(1000 + i, 800) + " " + encoded(i, 120) for i in range(5)]
+    one_chunk = varied(2000, 1850) + " " + encoded(9, 400) + " " + varied(2001, 500)
+    found = compression.quality_rules(documents(spark, ordinary + mixed + [one_chunk])).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in found)
+    assert sum(row.kept for row in found[:300]) >= 297
+    assert not any(row.kept for row in found[300:])
+    assert 0 < found[-1].bad_chunks < 1
+
+
 def labelled(spark, good, bad, column):
     texts = [good(i) for i in range(150)] + [bad(i) for i in range(150)]
     docs = documents(spark, texts)
