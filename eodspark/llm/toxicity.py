@@ -4,7 +4,9 @@ The lexicon holds words and word stems that labelled toxic texts use and other
 texts do not. It is kept as a trie, and a Levenshtein automaton for every
 entry runs over it at once: a state is the set of trie nodes that can still be
 reached with the edits spent so far. States are computed when first needed, so
-most words are dismissed after two or three letters. Each term found is judged
+most words are dismissed after two or three letters. A near match counts if the
+whole word is one edit away from a word that toxic texts use often, unless other
+texts use it too ("crown" is no misspelled "clown"). Each term found is judged
 in its context: inside quotation marks or next to a reporting word it counts
 as quoted, otherwise as abuse. A text's score follows from how many terms of
 each kind it holds.
@@ -15,6 +17,8 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +29,9 @@ from pyspark.sql.functions import pandas_udf
 # A lexicon entry is in at least this share of toxic texts, and this many
 # times as common there as in others; stems have at least STEM letters.
 LEAST_SHARE, LEAST_TEXTS, LEAST_LIFT, STEM = 0.004, 3, 30, 5
-# Letters from which an entry may be misspelled by one edit.
-FUZZY_LETTERS = 6
+# Words of this many letters, in at least this share of toxic texts, may be
+# misspelled by one edit. Rarer ones are too often chance finds.
+FUZZY_LETTERS, FUZZY_SHARE = 5, 0.05
 # Words on either side that decide whether a term is quoted.
 WINDOW = 6
 REPORTING = {"said", "says", "called", "wrote", "quoted", "word", "term", "sagte", "nannte", "wort",
@@ -34,18 +39,27 @@ REPORTING = {"said", "says", "called", "wrote", "quoted", "word", "term", "sagte
 QUOTES = "\"“”„«»‘‹›"
 # Terms of one kind beyond this number do not change the score.
 COUNTED = 3
-# Misspelled terms are counted per so many words: chance hits grow with length.
-FUZZY_WORDS = 200
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def one_edit(a: str, b: str) -> bool:
+    """Whether one letter changed, added or left out makes ``a`` into ``b``."""
+    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a != b and (a[at + 1:] == b[at + 1:] or a[at:] == b[at + 1:] or a[at + 1:] == b[at:])
+
+
 class Lexicon:
-    """Trie of terms, matched by prefix, with an automaton for near matches."""
+    """Trie of terms, matched by prefix, with an automaton for near matches.
 
-    def __init__(self, terms: list[str]):
+    ``words`` are whole words that count when misspelled, ``ordinary`` words
+    that look like misspelled ones and are not.
+    """
+
+    def __init__(self, terms: list[str], words: Iterable[str] = (), ordinary: Iterable[str] = ()):
+        self.words, self.ordinary = list(words), frozenset(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.length: list[int] = [0]
-        for term in terms:
+        for term in chain(terms, self.words):
             node = 0
             for letter in term:
                 if letter not in self.children[node]:
@@ -97,12 +111,18 @@ class Lexicon:
                 break
         return best
 
+    def find(self, word: str) -> int:
+        """2 if ``word`` begins with an entry, 1 if it is a misspelled word."""
+        found = self.match(word)
+        if found == 1 and (word in self.ordinary or not any(one_edit(word, entry) for entry in self.words)):
+            return 0
+        return found
+
     def evidence(self, text: str | None) -> tuple[int, int, int]:
-        """Numbers of plain, misspelled (in a long text: per FUZZY_WORDS) and
-        quoted terms, up to COUNTED."""
+        """Numbers of plain, misspelled and quoted terms, up to COUNTED."""
         text = text or ""
         lower = text.lower()
-        hits = {word: found for word in set(_WORD.findall(lower)) if (found := self.match(word))}
+        hits = {word: found for word in set(_WORD.findall(lower)) if (found := self.find(word))}
         if not hits:
             return 0, 0, 0
         words = list(_WORD.finditer(lower))
@@ -114,7 +134,6 @@ class Lexicon:
                 quoted = (any(mark in before for mark in QUOTES) and any(mark in after for mark in QUOTES)
                           or not REPORTING.isdisjoint(x[0] for x in near))
                 counts[2 if quoted else 2 - hits[word[0]]] += 1
-        counts[1] = round(counts[1] / max(1, len(words) / FUZZY_WORDS))
         return tuple(min(COUNTED, count) for count in counts)
 
 
@@ -141,6 +160,24 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     return sorted(shortest_terms(found))
 
 
+def learn_misspelled(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """Words that count when misspelled, and the words one edit away from them
+    that texts which are not toxic use as well."""
+    sizes = dict(sample.groupBy("label").count().collect())
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
+    counts = (sample.select("label", word.alias("word")).filter(F.length("word") >= FUZZY_LETTERS - 1)
+              .groupBy("word").agg(F.sum("label").alias("texts"), F.sum(1 - F.col("label")).alias("others")).checkpoint())
+    lifted = F.col("texts") / max(1, toxic) >= LEAST_LIFT * (F.col("others") + 0.5) / max(1, clean)
+    often = F.col("texts") >= max(LEAST_TEXTS, FUZZY_SHARE * toxic)
+    words = sorted(row.word for row in counts.filter(lifted & often & (F.length("word") >= FUZZY_LETTERS)).collect())
+    if not words:
+        return [], []
+    near = F.exists(F.lit(words), lambda entry: F.levenshtein(F.col("word"), entry) == 1)
+    ordinary = counts.filter(~lifted & (F.col("others") >= LEAST_TEXTS)).filter(near)
+    return words, sorted(row.word for row in ordinary.collect())
+
+
 def shortest_terms(found: dict[str, int]) -> list[str]:
     """Drop terms that a shorter one covers, after letting each stem grow
     for as long as it stays in nearly the same number of texts."""
@@ -158,15 +195,18 @@ def shortest_terms(found: dict[str, int]) -> list[str]:
 
 
 def _steps(counts: tuple[int, int, int]) -> list[int]:
-    """A constant, then for each kind whether there is one, two, ... terms."""
-    return [1, *(int(count > step) for count in counts for step in range(COUNTED))]
+    """A constant, then for terms used as abuse and for quoted ones whether
+    there is one, two, ... of them. A misspelled term weighs as much as a plain
+    one: labelled texts hold too few to learn a weight of their own."""
+    plain, misspelled, quoted = counts
+    return [1, *(int(count > step) for count in (plain + misspelled, quoted) for step in range(COUNTED))]
 
 
 class ToxicityModel:
     """Scores by log odds that rise with the number of terms of each kind."""
 
-    def __init__(self, terms: list[str], weights: list[float]):
-        self.terms, self.weights = terms, weights
+    def __init__(self, entries: tuple[list[str], list[str], list[str]], weights: list[float]):
+        self.entries, self.weights = entries, weights
 
     def probability(self, counts: tuple[int, int, int]) -> float:
         odds = math.sumprod(self.weights, _steps(counts))
@@ -176,7 +216,7 @@ class ToxicityModel:
         """Probability that a text is toxic; nulls score as empty texts."""
         @pandas_udf("double")
         def of(texts: pd.Series) -> pd.Series:
-            lexicon = Lexicon(self.terms)
+            lexicon = Lexicon(*self.entries)
             return pd.Series([self.probability(lexicon.evidence(text)) for text in texts], dtype="float64")
         return of(text)
 
@@ -199,14 +239,14 @@ def fit(sample: DataFrame) -> ToxicityModel:
     """Learn lexicon and weights from ``text`` and ``label``. Evidence takes
     few values, so its table of counts is small at any input size. Without
     toxic examples nothing is toxic."""
-    terms = learn_lexicon(sample)
+    entries = (learn_lexicon(sample), *learn_misspelled(sample))
 
     @pandas_udf("array<int>")
     def evidence(texts: pd.Series) -> pd.Series:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(*entries)
         return pd.Series([list(lexicon.evidence(text)) for text in texts], dtype=object)
 
     table: dict[tuple, list[int]] = {(0, 0, 0): [1, 0]}
     for counts, label, n in (sample.select(evidence("text").alias("e"), "label").groupBy("e", "label").count().collect()):
         table.setdefault(tuple(counts), [0, 0])[label] += n
-    return ToxicityModel(terms, _regression(table))
+    return ToxicityModel(entries, _regression(table))
