@@ -38,9 +38,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the place in the text of each."""
-    return (bpe.encode(docs, bpe.default_ranks(), ("doc_id", "source"))
-            .select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", "ends"))
+    """Token ids of every document, with the place in the text of each.
+
+    ``docs`` is read from the files that the source mix wrote in training
+    order. Sorting by ``part``, the file's name, and ``position``, the row in
+    it, restores that order, whichever way Spark deals out and rereads files.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("position"))
+    return (bpe.encode(placed, bpe.default_ranks(), ("part", "position", "doc_id", "source"))
+            .select("part", "position", "doc_id", "source", F.size("ids").alias("n_tokens"), "ids", "ends"))
 
 
 STAGES = [
