@@ -3,13 +3,15 @@
 Host names are often several words run together. They are split by the most
 probable segmentation under word frequencies (a Viterbi search), and a
 multinomial naive Bayes model scores the words of host and path. It learns
-from the URLs that the rules decide.
+from bundled names of unwanted and ordinary sites. The URLs that rules decide
+would only teach it the domains and languages that the rules name.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
@@ -17,11 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from eodspark.llm.url_names import ORDINARY, UNWANTED
+
 BLOCK, ALLOW = "block", "allow"
 # Words rarer than this share of all words are left out of a model, so it has
 # at most one over this share entries, however large the input.
 LEAST_SHARE = 1e-5
 LONGEST_WORD = 24
+# Words of the bundled names count as this frequent at least when host names
+# are split, so that they are found whatever the titles hold.
+NAMED_SHARE = 1e-4
 _WORD = re.compile(r"[^\W\d_]+")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -87,8 +94,7 @@ class WordModel:
         return tuple(reversed(words))
 
     def words(self, host: str, path: str) -> list[str]:
-        return ([word for name in _WORD.findall(host) for word in self.segment(name)]
-                + ["/" + word for word in _WORD.findall(path.lower())])
+        return [word for name in _WORD.findall(f"{host} {path.lower()}") for word in self.segment(name)]
 
     def score(self, host: str, path: str) -> float:
         """Log odds that a URL is to be blocked."""
@@ -102,33 +108,23 @@ def _rebuilt(state: dict) -> WordModel:
     return model
 
 
-def _frequent(words: DataFrame, by: list[str]) -> DataFrame:
-    """Counts per word of all words that reach LEAST_SHARE."""
-    counts = words.groupBy(*by).agg(F.count("*").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.filter(F.col("n") >= LEAST_SHARE * total)
+def _name_words(names: str) -> tuple[Counter, int]:
+    """Word counts of a bundled list, and its number of names."""
+    return Counter(_WORD.findall(names)), len(re.findall(r"[^;\n]+", names))
 
 
-def fit(pages: DataFrame, judged: DataFrame) -> WordModel:
+def fit(pages: DataFrame) -> WordModel:
     """Word frequencies from the titles of ``pages`` (``html``), classes from
-    ``judged`` (``host``, ``path``, ``verdict``, null where no rule fits).
-    Without any rule that fits, nothing is blocked."""
+    the bundled names."""
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
     words = pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    frequencies = dict(_frequent(words, ["word"]).collect())
-    splitter = WordModel(frequencies, {}, {}, (0, 0))
-
-    @pandas_udf("array<string>")
-    def split(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(list(map(splitter.words, hosts, paths)), dtype=object)
-
-    known = judged.filter("verdict is not null")
-    urls = dict(known.groupBy("verdict").count().collect())
-    counts: dict[str, dict[str, int]] = {BLOCK: {}, ALLOW: {}}
-    for verdict, word, n in _frequent(known.select("verdict", F.explode(split("host", "path")).alias("word")),
-                                      ["verdict", "word"]).collect():
-        counts[verdict][word] = n
-    return WordModel(frequencies, counts[BLOCK], counts[ALLOW], (urls.get(BLOCK, 0), urls.get(ALLOW, 0)))
+    counts = words.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequencies = dict(counts.filter(F.col("n") >= LEAST_SHARE * total).collect())
+    (blocked, n_blocked), (allowed, n_allowed) = _name_words(UNWANTED), _name_words(ORDINARY)
+    least = max(1, NAMED_SHARE * total)
+    frequencies |= {word: max(least, frequencies.get(word, 0)) for word in blocked | allowed}
+    return WordModel(frequencies, blocked, allowed, (n_blocked, n_allowed))
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -144,7 +140,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
                           F.lit(None).cast("string"))
     ruled = (parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
              .withColumn("verdict", verdicts))
-    model = fit(pages, ruled)
+    model = fit(pages)
 
     @pandas_udf("double")
     def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:

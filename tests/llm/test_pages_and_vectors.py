@@ -60,6 +60,18 @@ def test_unknown_hosts_follow_the_words_of_judged_ones(spark):
     assert found == {900: "block", 901: "allow"}
 
 
+def test_rules_do_not_teach_domain_endings(spark):
+    """All .com pages that a rule decides are blocked, all .org pages allowed."""
+    rows = [(i, f"http://site.{'example.com/de' if i % 2 else 'example.org/fr'}/{i}", "") for i in range(60)]
+    others = {"http://blog.gardenclub.example.com/en/1": "allow", "http://qrtlm.example.com/en/2": "allow",
+              "http://freecasino.example.org/en/3": "block", "http://m.cheap-pills.example.org/en/4": "block",
+              "http://site.example.org/en/onlinecasino/5": "block"}
+    pages = spark.createDataFrame(rows + [(100, url, "") for url in others], "page_id long, url string, html string")
+    judged = urls.judge(pages, {"example.com/de/": "block", "org/fr/": "allow"}).filter("page_id = 100")
+    found = {f"http://{r.host}{r.path}": r.verdict for r in judged.collect()}
+    assert found == others
+
+
 def arc(version, records):
     fields = archives.ARC_FIELDS[version].decode()
     block = f"{version.decode()} 0 example\n{fields}\n"
