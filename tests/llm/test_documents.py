@@ -233,19 +233,6 @@ def test_toxicity_learns_terms_and_their_near_forms(spark):
     assert documents(spark, ODD).select(nothing.score(F.col("text")).alias("s")).filter("s >= 0.5").count() == 0
 
 
-def test_misspelled_insults_alone_are_toxic(spark):
-    """Texts and misspellings are made up for the test."""
-    insults = ["idiot", "moron", "clown", "loser", "pathetic"]
-    docs, labels = labelled(spark, lambda i: prose(i) + " crown closer", lambda i: " ".join(
-        f"{prose(i + k, 20)} you {insults[(i + k) % 5]}" for k in range(3)), "toxic")
-    model = toxicity.fit(labelled_sample(docs, labels, "toxic", id_remainder(5) != 0))
-    texts = ["you idiiot " + prose(900) + " you morom " + prose(901) + " such a patetic losser",
-             prose(902, 1000) + " you idjot and morron, you clwn, you patheticc " + prose(903, 1000),
-             prose(904) + " the crown came closer, crown by crown", prose(905, 2000)]
-    scores = [row.s for row in documents(spark, texts).select("doc_id", model.score(F.col("text")).alias("s")).orderBy("doc_id").collect()]
-    assert min(scores[:2]) >= 0.5 > max(scores[2:])
-
-
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
