@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.llm import bpe, compression, licenses, mixing, quality, simhash, topk, toxicity, urls
+from eodspark.llm import (
+    bpe, compression, licenses, mixing, quality, resampling, sharding, simhash, topk, toxicity, urls,
+)
 from eodspark.llm.learning import id_remainder, labelled_sample
 
 
@@ -90,3 +92,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of every document that holds a licence notice."""
     return licenses.scan(read(spark, folder, "documents"), licenses.fit(spark))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among 24 equal ones, its slot there, and
+    the shard that it would have among 25."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return (sharding.place(rows, "doc_id", [1] * 24)
+            .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                    sharding.shard(F.col("doc_id"), [1] * 25).alias("grown_shard")))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of all documents, drawn towards the words of the benchmark."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
