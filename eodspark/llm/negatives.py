@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from eodspark.session import fresh_dir
 
-# Rows per tree, and anchors that search all trees together.
-TREE_ROWS, ANCHOR_ROWS = 2048, 8192
+# Rows per tree, anchors that are sent to all trees together, and those of
+# them that go down a tree together.
+TREE_ROWS, ANCHOR_ROWS, GROUP_ROWS = 2048, 8192, 512
 # Each level's covering radius is this many times smaller than the one above.
 STEP = 1.3
 # Nodes with no more rows than this are not divided, and no smaller ones made.
@@ -36,7 +37,8 @@ _MINED = ("anchor_id long, positive_id long, rank int, negative_id long, positiv
 @dataclass
 class CoverTree:
     """Rows in tree order; node n holds rows ``first[n]`` to ``last[n]``, all
-    within ``radius[n]`` of ``center[n]``, and has the nodes ``children[n]``."""
+    within ``radius[n]`` of ``center[n]``, and has the nodes ``children[n]``.
+    ``vectors`` are integers kept as floats, which multiply faster."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -48,15 +50,21 @@ class CoverTree:
     last: np.ndarray
     children: list[list[int]]
 
-    def bounds(self, query: np.ndarray, nodes: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Least and most that any row of each node can score."""
-        both = float(query @ query) + self.norm
+    def bounds(self, queries: np.ndarray, nodes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Least and most that any row of each node can score with each query."""
+        both = np.square(queries).sum(1)[:, None] + self.norm
         center = self.center[nodes]
-        distance = np.sqrt(np.maximum(0.0, both - 2 * (center[:, :-1] @ query)))
+        distance = np.sqrt(np.maximum(0.0, both - 2 * (queries @ center[:, :-1].T)))
         spare = 1 + 1e-9 * both
         return ((both - np.square(distance + self.radius[nodes])) / 2 - spare,
                 (both - np.square(np.maximum(0.0, distance - self.radius[nodes]))) / 2 + spare)
 
+    def scores(self, queries: np.ndarray, rows: slice) -> np.ndarray:
+        """Exact inner products; floats hold integers below 2^53."""
+        if np.square(queries).sum(1).max() * self.norm < 2.0 ** 104:
+            return (queries @ self.vectors[rows].T).astype(np.int64)
+        return queries.astype(np.int64) @ self.vectors[rows].T.astype(np.int64)
+
 
 def cover_tree(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> CoverTree:
     """A tree over integer ``vectors``, one per row.
@@ -100,52 +108,67 @@ def cover_tree(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Cove
 
     grow(0, len(points), 0, None)
     center, radius, first, last = map(np.array, zip(*nodes))
-    return CoverTree(ids[order], labels[order], vectors[order], float(norms.max()), points[center], radius,
+    return CoverTree(ids[order], labels[order], points[order, :-1], float(norms.max()), points[center], radius,
                      first, last, children)
 
 
-class Best:
-    """The ``k`` best rows per range of scores that one anchor looks for."""
-
-    def __init__(self, low: np.ndarray, high: np.ndarray, k: int):
-        self.low, self.high, self.k = low, high, k
-        self.bar = low.copy()  # what a score must reach to get in
-        self.found = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in low]
+class Hunt:
+    """A group of anchors and, for each of the ranges of scores that an anchor
+    looks for, the ``k`` best rows found so far.
 
-    def wants(self, least: float, most: float) -> bool:
-        return bool(np.any((least <= self.high) & (most >= self.bar)))
+    ``low`` and ``high`` have one row per anchor and one column per range.
+    Wanted are rows of the anchor's label or, without ``same_label``, others.
+    """
 
-    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        for window, (low, high) in enumerate(zip(self.bar, self.high)):
-            fits = (scores >= low) & (scores <= high)
-            if fits.any():
-                held_ids, held = (np.concatenate(pair) for pair in zip(self.found[window], (ids[fits], scores[fits])))
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, queries: np.ndarray, low: np.ndarray, high: np.ndarray,
+                 same_label: bool, k: int):
+        self.ids, self.labels, self.queries = ids, labels, queries.astype(float)
+        self.high, self.same_label, self.k = high, same_label, k
+        self.bar = low.copy()  # what a score must reach to get in
+        nothing = np.empty(0, np.int64)
+        self.found = {(at, window): (nothing, nothing) for at in range(len(ids)) for window in range(low.shape[1])}
+
+    def wanting(self, group: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Those of a group that a node with these bounds can serve."""
+        return ((least[:, None] <= self.high[group]) & (most[:, None] >= self.bar[group])).any(1)
+
+    def search(self, tree: CoverTree) -> int:
+        """Take in all rows of a tree that belong to the best. Returns how many
+        scores were added up."""
+        everyone = np.arange(len(self.ids))
+        least, most = tree.bounds(self.queries, [0])
+        queue, scored = [(0.0, 0, everyone, least[:, 0], most[:, 0])], 0
+        while queue:
+            _, node, group, least, most = heapq.heappop(queue)
+            group = group[self.wanting(group, least, most)]
+            if not len(group):
+                continue
+            if below := tree.children[node]:
+                least, most = tree.bounds(self.queries[group], below)
+                for child, low, high in zip(below, least.T, most.T):
+                    heapq.heappush(queue, (-high.max(), child, group, low, high))
+            else:
+                scored += self._take(tree, group, slice(tree.first[node], tree.last[node]))
+        return scored
+
+    def _take(self, tree: CoverTree, group: np.ndarray, rows: slice) -> int:
+        ids, scores = tree.ids[rows], tree.scores(self.queries[group], rows)
+        fits = (tree.labels[rows] == self.labels[group, None]) == self.same_label
+        fits &= ids != self.ids[group, None]
+        for window in range(self.bar.shape[1]):
+            hits = fits & (scores >= self.bar[group, window, None]) & (scores <= self.high[group, window, None])
+            for at in np.flatnonzero(hits.any(1)):
+                held_ids, held = map(np.concatenate, zip(self.found[group[at], window], (ids[hits[at]], scores[at, hits[at]])))
                 first = np.lexsort((held_ids, -held))[:self.k]
-                self.found[window] = held_ids[first], held[first]
+                self.found[group[at], window] = held_ids[first], held[first]
                 if len(first) == self.k:
-                    self.bar[window] = held[first[-1]]
-
-
-def search(tree: CoverTree, anchor: int, label: int, query: np.ndarray, same_label: bool, best: Best) -> int:
-    """Offer ``best`` all rows that can get in: those of the anchor's label or
-    those of others, without the anchor. Returns how many rows were scored."""
-    least, most = tree.bounds(query, [0])
-    queue, scored = [(-most[0], least[0], 0)], 0
-    while queue:
-        most, least, node = heapq.heappop(queue)
-        if not best.wants(least, -most):
-            continue
-        if tree.children[node]:
-            below = tree.children[node]
-            for low, high, child in zip(*tree.bounds(query, below), below):
-                if best.wants(low, high):
-                    heapq.heappush(queue, (-high, low, child))
-        else:
-            rows = slice(tree.first[node], tree.last[node])
-            fits = ((tree.labels[rows] == label) == same_label) & (tree.ids[rows] != anchor)
-            best.offer(tree.ids[rows][fits], tree.vectors[rows][fits] @ query)
-            scored += int(fits.sum())
-    return scored
+                    self.bar[group[at], window] = held[first[-1]]
+        return scores.size
+
+    def result(self) -> pd.DataFrame:
+        return pd.DataFrame([(int(self.ids[at]), window, *row) for (at, window), best in self.found.items()
+                             for row in zip(*map(np.ndarray.tolist, best))], columns=["anchor_id", "window", "vec_id", "score"],
+                            dtype="int64")
 
 
 def _plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,30 +187,29 @@ def _plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield planted(held)
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """One row per vector; shorter vectors are filled up with zeros."""
-    found = np.zeros((len(vectors), width), np.int64)
+def _matrix(vectors: pd.Series, width: int, rest: int = 0) -> np.ndarray:
+    """One row per list of integers; shorter ones are filled up with ``rest``."""
+    found = np.full((len(vectors), width), rest, np.int64)
     for row, vector in zip(found, vectors):
         row[:len(vector)] = vector
     return found
 
 
-def _best_rows(trees: DataFrame, asked: pd.DataFrame, width: int, same_label: bool, k: int) -> DataFrame:
-    """The best ``k`` rows for each anchor and range in ``asked`` (``vec_id,
-    label, vector, low, high``, the last two lists), as ``_FOUND``."""
-    anchors = [(int(row.vec_id), int(row.label), query, np.array(row.low, np.int64), np.array(row.high, np.int64))
-               for row, query in zip(asked.itertuples(), _matrix(asked["vector"], width))]
+def _best_rows(trees: DataFrame, asked: pd.DataFrame, width: int, positives: int, same_label: bool, k: int) -> DataFrame:
+    """The best ``k`` rows for each anchor and range of scores in ``asked``
+    (``vec_id, label, vector, low, high``, the last two lists), as ``_FOUND``.
+    Missing ranges are filled up with one from 1 to 0, which holds nothing."""
+    groups = [asked[at:at + GROUP_ROWS] for at in range(0, len(asked), GROUP_ROWS)]
+    anchors = [(group["vec_id"].to_numpy(), group["label"].to_numpy(), _matrix(group["vector"], width),
+                _matrix(group["low"], positives, 1), _matrix(group["high"], positives, 0)) for group in groups]
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [Best(low, high, k) for *_, low, high in anchors]
+        hunts = [Hunt(*group, same_label, k) for group in anchors]
         for batch in batches:
             for tree in map(pickle.loads, batch["tree"]):
-                for (anchor, label, query, *_), best in zip(anchors, found):
-                    search(tree, anchor, label, query, same_label, best)
-        for (anchor, *_), best in zip(anchors, found):
-            for window, (ids, scores) in enumerate(best.found):
-                if len(ids):
-                    yield pd.DataFrame({"anchor_id": anchor, "window": window, "vec_id": ids, "score": scores})
+                for hunt in hunts:
+                    hunt.search(tree)
+        yield from (hunt.result() for hunt in hunts)
 
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return (trees.mapInPandas(visit, _FOUND).withColumn("rank", F.row_number().over(order))
@@ -223,7 +245,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         asked = anchors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
         everything = np.iinfo(np.int64)
         asked["low"], asked["high"] = [[everything.min]] * len(asked), [[everything.max]] * len(asked)
-        found = _best_rows(trees, asked, width, True, positives).toPandas()
+        found = _best_rows(trees, asked, width, 1, True, positives).toPandas()
         found["low"], found["high"] = -(-least_percent * found["score"] // 100), most_percent * found["score"] // 100
         found = found.sort_values("rank").groupby("anchor_id").agg(list)
         asked = asked.drop(columns=["low", "high"]).join(found[["low", "high"]], "vec_id", "inner")
@@ -231,7 +253,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             [(int(anchor), window, int(row), int(score)) for anchor, listed in found.iterrows()
              for window, (row, score) in enumerate(zip(listed["vec_id"], listed["score"]))],
             "anchor_id long, window int, positive_id long, positive_score long")
-        (_best_rows(trees, asked, width, False, negatives)
+        (_best_rows(trees, asked, width, positives, False, negatives)
          .withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
          .join(F.broadcast(positive), ["anchor_id", "window"])
          .select(*(name.split()[0] for name in _MINED.split(", ")))

@@ -57,10 +57,11 @@ def test_cover_tree_skips_rows_far_from_the_wanted_scores():
     points = np.column_stack([tree.vectors, np.sqrt(tree.norm - np.square(tree.vectors).sum(1))])
     for center, radius, first, last in zip(tree.center, tree.radius, tree.first, tree.last):
         assert np.sqrt(np.square(points[first:last] - center).sum(1)).max() <= radius + 1e-6
-    best = negatives.Best(np.array([-10**9]), np.array([10**9]), 5)
-    scored = negatives.search(tree, -1, 0, rows[0], True, best)
-    assert best.found[0][1].tolist() == sorted(rows @ rows[0])[:-6:-1]
-    assert scored < 1000
+    anchors = rows[:30]
+    hunt = negatives.Hunt(np.full(30, -1), np.zeros(30, int), anchors, np.full((30, 1), -10**9), np.full((30, 1), 10**9), True, 5)
+    scored = hunt.search(tree)
+    assert [hunt.found[at, 0][1].tolist() for at in range(30)] == np.sort(anchors @ rows.T)[:, :-6:-1].tolist()
+    assert scored < 30 * 1000
 
 
 def test_shards_are_gapless_and_grow_by_taking_rows(spark):
