@@ -19,7 +19,9 @@ def numbered(rows: DataFrame, *order: Column, name: str = "position") -> DataFra
     and many equal ones are still spread over several tasks. The sorted rows
     are checkpointed: both passes over them see the same partitions.
     """
-    ordered = rows.withColumn("_read", F.monotonically_increasing_id()).orderBy(*order, "_read").drop("_read").checkpoint()
+    # A sort by ranges reads its input twice, so that is kept as well.
+    kept = rows.withColumn("_read", F.monotonically_increasing_id()).checkpoint()
+    ordered = kept.orderBy(*order, "_read").drop("_read").checkpoint()
     placed = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_place"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
