@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark.operators import clean, merge
-from eodspark.plans.warehouse import (
-    Staging, Warehouse, bar_months, read_bar_months, replace_bar_months,
-)
+from eodspark.plans.warehouse import Staging, Warehouse, parts_of
 from eodspark.schemas import ROW_KEY
 from eodspark.sources.price_files import read_price_tables
 from eodspark.sources.price_rows import bar_rows, price_file_names, unreadable_files
@@ -36,24 +34,18 @@ def merge_into_bars(spark: SparkSession, wh: Warehouse, incoming: DataFrame) ->
     once."""
     with Staging(spark, wh) as stage:
         incoming = stage(incoming, "incoming")
-        months = bar_months(incoming)
-        if months:
-            existing = read_bar_months(spark, wh, months)
-            replace_bar_months(spark, wh, merge.upsert_bars(existing, incoming))
+        if months := parts_of(incoming, "bars"):
+            wh.replace_parts(merge.upsert_bars(wh.read(spark, "bars", months), incoming), "bars", months)
 
 
 def append_rejects(spark: SparkSession, wh: Warehouse, rejects: DataFrame) -> None:
     """Append rejects not yet recorded under their (file, row) key."""
-    with Staging(spark, wh) as stage:
-        fresh = rejects.join(wh.read(spark, "rejects").select(*ROW_KEY), ROW_KEY, "left_anti")
-        wh.append(stage(fresh, "rejects"), "rejects")
+    wh.append(rejects.join(wh.read(spark, "rejects").select(*ROW_KEY), ROW_KEY, "left_anti"), "rejects")
 
 
 def record_mark(spark: SparkSession, wh: Warehouse) -> None:
     """Append the latest stored trade date as a mark if it is new."""
-    with Staging(spark, wh) as stage:
-        mark = merge.new_marks(wh.read(spark, "load_marks"), wh.read(spark, "bars").select("trade_date"))
-        wh.append(stage(mark, "marks"), "load_marks")
+    wh.append(merge.new_marks(wh.read(spark, "load_marks"), wh.read(spark, "bars").select("trade_date")), "load_marks")
 
 
 def ingest_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFrame,
@@ -88,8 +80,7 @@ def ingest_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFra
         if reload_all:
             wh.write(names.distinct(), "loaded_files")
         else:
-            added = names.join(merge.clean_ledger(ledger), "source_file", "left_anti")
-            wh.append(stage(added, "ledger"), "loaded_files")
+            wh.append(names.join(merge.clean_ledger(ledger), "source_file", "left_anti"), "loaded_files")
     return wh.read(spark, "bars")
 
 

@@ -1,8 +1,10 @@
 """The tables a deployment keeps, under one root folder.
 
-Every table is Parquet. ``bars`` is partitioned by the month of its trade
-date so that an upsert rewrites only the months it touches. A table that was
-never written reads as empty with its declared schema.
+Every table is Parquet and changes in one step (see ``sources.versions``): a
+run that fails half-way leaves the table as it was. ``bars`` is partitioned by
+the year and month of its trade date, so that an upsert rewrites only the
+months it touches. A table that was never written reads as empty with its
+declared schema.
 """
 
 from __future__ import annotations
@@ -10,12 +12,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eodspark import schemas
-from eodspark.sources.tables import read_stored, read_table, remove_folder, write_table
+from eodspark.sources import versions
+from eodspark.sources.tables import empty, remove_folder, write_table
 
 INDICATORS = T.StructType(
     [f for f in schemas.BARS.fields if f.name != "timestamp"]
@@ -49,8 +52,8 @@ TABLES: dict[str, T.StructType] = {
     "load_counts": LOAD_COUNTS,
 }
 
-# Partition column of bar tables: 202106 for June 2021.
-MONTH = "month"
+# Partition columns of tables that are rewritten in parts, from the trade date.
+PARTITIONS: dict[str, list[str]] = {"bars": ["year", "month"], "indicators": ["year"]}
 
 
 @dataclass(frozen=True)
@@ -64,14 +67,48 @@ class Warehouse:
         """A fresh folder for one run's intermediate table."""
         return self.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, self.path(name), TABLES[name])
-
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
-        write_table(df.select(*TABLES[name].fieldNames()), self.path(name), mode)
+    def read(self, spark: SparkSession, name: str, parts: list[str] | None = None) -> DataFrame:
+        """A stored table, or only the given partitions of it (as ``parts_of``
+        names them); the folders of others are not even listed."""
+        _, folders = versions.current(spark, self.path(name))
+        if parts is not None:
+            folders = [folder for folder in folders if folder.partition("/")[2] in parts]
+        if not folders:
+            return empty(spark, TABLES[name])
+        return (spark.read.schema(TABLES[name]).option("basePath", self.path(name))
+                .parquet(*(f"{self.path(name)}/{folder}" for folder in folders))
+                .select(*TABLES[name].fieldNames()))
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Replace a table. ``df`` may read it."""
+        versions.write_version(self._laid_out(df, name), self.path(name), PARTITIONS.get(name, []))
 
     def append(self, df: DataFrame, name: str) -> None:
-        self.write(df, name, mode="append")
+        versions.write_version(self._laid_out(df, name), self.path(name), PARTITIONS.get(name, []), lambda folder: True)
+
+    def replace_parts(self, df: DataFrame, name: str, parts: list[str]) -> None:
+        """Replace the given partitions by ``df``, which has rows of no others."""
+        versions.write_version(self._laid_out(df, name), self.path(name), PARTITIONS[name],
+                               lambda folder: folder.partition("/")[2] not in parts)
+
+    def _laid_out(self, df: DataFrame, name: str) -> DataFrame:
+        """The declared columns and types. Rows of a partition are gathered, so
+        that it has few files; adaptive execution splits large ones."""
+        typed = df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields))
+        if name not in PARTITIONS:
+            return typed
+        return typed.select("*", *_partition_columns(name)).hint("rebalance", *PARTITIONS[name])
+
+
+def _partition_columns(name: str) -> list[Column]:
+    return [getattr(F, column)("trade_date").alias(column) for column in PARTITIONS[name]]
+
+
+def parts_of(df: DataFrame, name: str) -> list[str]:
+    """Partitions of table ``name`` that the trade dates of ``df`` fall into,
+    such as ``year=2021/month=6``: one small row per calendar month."""
+    found = df.filter("trade_date is not null").select(*_partition_columns(name)).distinct().collect()
+    return sorted("/".join(f"{column}={row[column]}" for column in PARTITIONS[name]) for row in found)
 
 
 class Staging:
@@ -79,8 +116,7 @@ class Staging:
 
     Calling it writes a DataFrame and reads it back. This cuts the lineage at a
     durable point: a lost executor later costs a re-read, not a recomputation
-    of everything upstream, and a table being replaced is never read and
-    written by the same plan. The folders are removed at the end of the
+    of everything upstream. The folders are removed at the end of the
     ``with`` block, also after a failure, so nothing that reads them may leave it.
     """
 
@@ -100,36 +136,3 @@ class Staging:
     def __exit__(self, *fault) -> None:
         for path in self.made:
             remove_folder(self.spark, path)
-
-
-def with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.year("trade_date") * 100 + F.month("trade_date"))
-
-
-def replace_bar_months(spark: SparkSession, wh: Warehouse, merged: DataFrame, name: str = "bars") -> None:
-    """Replace the month partitions present in ``merged`` and keep the rest.
-
-    Rows are gathered by month before the write, so a month has few files;
-    adaptive execution splits months too large for one task.
-    """
-    with Staging(spark, wh) as stage:
-        staged = stage(with_month(merged.select(*TABLES[name].fieldNames())), f"{name}-merged")
-        (staged.hint("rebalance", MONTH).write
-         .mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH)
-         .parquet(wh.path(name)))
-
-
-def bar_months(df: DataFrame) -> list[int]:
-    """Distinct months of ``trade_date``: one small row per calendar month."""
-    return sorted(r[0] for r in with_month(df).select(MONTH).distinct().collect() if r[0] is not None)
-
-
-def read_bar_months(spark: SparkSession, wh: Warehouse, months: list[int], name: str = "bars") -> DataFrame:
-    """The stored bars of the given months; the filter prunes partitions."""
-    df = read_stored(spark, wh.path(name))
-    if df is None:
-        return wh.read(spark, name)
-    return (df.filter(F.col(MONTH).isin(months))
-            .select(*[df[f.name].cast(f.dataType).alias(f.name) for f in TABLES[name].fields]))

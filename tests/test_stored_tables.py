@@ -3,15 +3,18 @@ All rows are made up for the tests."""
 
 import datetime as dt
 import os
+import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from eodspark.operators import clean, merge
+from eodspark.operators import clean, indicators, merge
 from eodspark.plans import ingest, jobs, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import BARS, PRICE_FIELDS, UNIVERSE_BAR_COLUMNS
 from eodspark.session import fresh_dir
+from eodspark.sources import versions
 
 
 def _bars(spark, rows):
@@ -81,12 +84,12 @@ def test_a_folder_loads_once_and_leaves_other_months_alone(spark, tmp_path):
         ingest.ingest_folder(spark, str(tmp_path), wh, when)
         assert state() == ([june], rejects, [dt.date(2021, 6, 30)], names)
 
-    stored = _files_below(wh.path("bars/month=202106"))
+    stored = set(wh.read(spark, "bars", ["year=2021/month=6"]).inputFiles())
     (tmp_path / "20210701_eq.csv").write_text(header + "AAA,EQ,1,1,1,6,1,1,1,1,1-JUL-2021,1,X\n")
     ingest.ingest_folder(spark, str(tmp_path), wh, when)
     assert state() == ([june, ("AAA", dt.date(2021, 7, 1), 6.0)], rejects,
                        [dt.date(2021, 6, 30), dt.date(2021, 7, 1)], sorted([*names, "20210701_eq.csv"]))
-    assert stored and _files_below(wh.path("bars/month=202106")) == stored
+    assert stored and set(wh.read(spark, "bars").inputFiles()) > stored
     assert not _files_below(wh.path("_staging"))
 
     # A full reload forgets names that are no longer delivered.
@@ -125,3 +128,69 @@ def test_marks_and_the_range_still_to_load(spark):
     assert [tuple(r) for r in merge.pending_date_range(marks, three).collect()] == [(two, three)]
     assert merge.pending_date_range(marks, one).count() == 0
     assert merge.pending_date_range(marks.limit(0), three).count() == 0
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    wh = Warehouse(fresh_dir(spark, "failure-test"))
+    names = spark.createDataFrame([("A",), ("B",)], "symbol string")
+    wh.write(names, "universe")
+    before = _files_below(wh.path("universe"))
+    # The second row fails after the first one is written.
+    failing = wh.read(spark, "universe").withColumn("symbol", F.when(F.col("symbol") == "B", F.raise_error(F.lit("lost"))).otherwise("C"))
+    for write in (wh.write, wh.append):
+        with pytest.raises(Exception, match="lost"):
+            write(failing, "universe")
+        assert _files_below(wh.path("universe")) == before
+        assert sorted(r.symbol for r in wh.read(spark, "universe").collect()) == ["A", "B"]
+    # A write may read the table that it replaces.
+    wh.write(wh.read(spark, "universe").filter("symbol = 'B'"), "universe")
+    wh.append(spark.createDataFrame([("D",)], "symbol string"), "universe")
+    assert sorted(r.symbol for r in wh.read(spark, "universe").collect()) == ["B", "D"]
+    assert len(versions.superseded(spark, wh.path("universe"))) == 1
+    with pytest.raises(RuntimeError, match="another run"):
+        versions._publish(spark, wh.path("universe"), 3, [])
+
+
+def test_a_failed_load_can_be_repeated(spark, monkeypatch):
+    """The run stops after the bars are stored, before the ledger is written."""
+    line = {**dict.fromkeys(PRICE_FIELDS, "1"), "timestamp": "23-JUN-2021"}
+    rows = spark.createDataFrame([("a.csv", n, *(line | {"symbol": s}).values()) for n, s in enumerate(["AAA", None])],
+                                 "source_file string, row_index long, " + ", ".join(f"`{c}` string" for c in line))
+    files = spark.createDataFrame([("a.csv", "SYMBOL")], "source_file string, header_line string")
+    wh, when = Warehouse(fresh_dir(spark, "repeat-test")), dt.datetime(2021, 8, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "record_mark", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.ingest_bars(spark, rows, files, wh, when)
+    assert wh.read(spark, "loaded_files").count() == 0
+    for _ in range(2):
+        assert [r.symbol for r in ingest.ingest_bars(spark, rows, files, wh, when).collect()] == ["AAA"]
+        assert [wh.read(spark, name).count() for name in ("rejects", "load_marks", "loaded_files")] == [1, 1, 1]
+
+
+def _rows(df):
+    return sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=str)
+
+
+def test_changed_bars_update_indicators_like_a_full_refresh(spark):
+    draw, first = random.Random(3), dt.date(2021, 1, 1)
+    highs = {(s, first + dt.timedelta(days=7 * n)): float(draw.randrange(100)) for s in "AB" for n in range(180)}
+    wh, full = Warehouse(fresh_dir(spark, "update-test")), Warehouse(fresh_dir(spark, "full-test"))
+
+    def bars():
+        return _bars(spark, [(s, day, high) for (s, day), high in highs.items()]).select(*UNIVERSE_BAR_COLUMNS)
+
+    days = sorted({day for _, day in highs})
+    steps = [{}, {("A", days[-1] + dt.timedelta(days=7)): 300.0},  # a new day
+             {("A", days[40]): 250.0, ("B", days[0]): None}, {("B", days[90]): "gone", ("C", days[5]): 1.0}]
+    for change in steps:
+        for key, high in change.items():
+            highs.pop(key, None) if high == "gone" else highs.__setitem__(key, high)
+        needed = indicators.rows_to_refresh(wh.read(spark, "indicators"), bars())
+        if len(change) == 1:
+            assert needed.filter("stale").count() == 1 and needed.count() == 53
+        refresh.update_indicators(spark, wh, bars())
+        assert _rows(wh.read(spark, "indicators")) == _rows(refresh.refresh_indicators(spark, full, bars()))
+    version = versions.current(spark, wh.path("indicators"))
+    refresh.update_indicators(spark, wh, bars())
+    assert versions.current(spark, wh.path("indicators")) == version
