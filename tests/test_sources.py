@@ -5,6 +5,7 @@ All file contents are made up for the tests.
 
 import datetime as dt
 import os
+import random
 import tempfile
 import zipfile
 
@@ -145,6 +146,20 @@ def test_stream_last_arrival_wins_and_restart_adds_nothing(spark):
         "20210623_eq.csv", "20210623_eq_rev1.csv"]
 
 
+def test_stream_records_files_without_content_once(spark):
+    landing, run = tempfile.mkdtemp(prefix="landing-"), dt.datetime(2021, 8, 1)
+    wh, checkpoint = Warehouse(fresh_dir(spark, "stream-test")), fresh_dir(spark, "stream-test-checkpoint")
+    landed = [("20210623_eq.csv", ""), ("20210624_eq.csv", STANDARD + "\n" + _bar("AAA") + "\n"), ("20210625_eq.csv", ""), None]
+    for file in landed:
+        if file:
+            _land(landing, *file, dt.datetime(2021, 6, 24))
+        ingest_stream.start(spark, landing, wh, checkpoint, run).awaitTermination()
+    assert sorted((r.source_file, r.row_index, r.error_reason) for r in wh.read(spark, "rejects").collect()) == [
+        ("20210623_eq.csv", -1, "CSV_READ_ERROR"), ("20210625_eq.csv", -1, "CSV_READ_ERROR")]
+    assert sorted(r.source_file for r in wh.read(spark, "loaded_files").collect()) == [name for name, _ in landed[:3]]
+    assert ingest_stream.stream_bars(spark, wh).count() == 1
+
+
 def test_stream_skips_files_of_the_ledger(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     _land(landing, "20210623_eq (1).csv", STANDARD + "\n" + _bar("AAA") + "\n", dt.datetime(2021, 6, 24))
@@ -155,3 +170,36 @@ def test_stream_skips_files_of_the_ledger(spark):
     assert [b.symbol for b in ingest_stream.stream_bars(spark, wh).collect()] == ["BBB"]
     assert sorted(r.source_file for r in wh.read(spark, "loaded_files").collect()) == [
         "20210623_eq (1).csv", "20210623_eq (2).csv"]
+
+
+def _joined(text):
+    """Records of a CSV text: lines are joined while a quote is open, unless
+    no later quote closes it."""
+    records, held = [], []
+    for line in text.split("\n"):
+        held.append(line)
+        if "\n".join(held).count('"') % 2 == 0:
+            records.append("\n".join(held))
+            held = []
+    return [record for record in records + held if record.strip()]
+
+
+def test_records_that_span_file_splits(spark, tmp_path):
+    """Splits of 64 bytes end anywhere: in records, quotes and blank lines."""
+    draw = random.Random(8)
+    texts = {f"{n}.csv": "".join(draw.choice(['"', '"a"', "b,", "\n", "\n", " ", "word"]) for _ in range(300)) for n in range(12)}
+    texts |= {"stray.csv": 'head\na 5" b\nc\n\nd\n' + "e\n" * 90, "plain.csv": "head\n" + "line\n" * 60}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        lines, headers, _ = price_files.read_csv_lines(spark, str(tmp_path))
+        found, heads = lines.collect(), {r.source_file: r.header for r in headers.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, text in texts.items():
+        rows = sorted((r.line_index, r.line) for r in found if r.source_file == name)
+        assert rows == list(enumerate(_joined(text))), name
+        assert heads.get(name) == (rows[0][1] if rows else None)
+        assert list(price_files._records(text.splitlines(keepends=True))) == _joined(text)
