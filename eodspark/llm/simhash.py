@@ -132,11 +132,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     and empty texts share fingerprint 0 and are linked like any other text;
     repeated rows stay repeated; other columns are not read.
     """
-    marked = documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    return (grouped(documents.select("doc_id", "text"), shingle_words, max_bits)
+            .select("doc_id", "fingerprint", "component_id"))
+
+
+def grouped(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``near_duplicates`` with all columns of ``documents`` but the text, and
+    ``root``: the fingerprint that names a group, whatever ids its rows have."""
+    given = documents.drop("fingerprint", "root", "component_id")
+    marked = given.select(simhash(F.col("text"), shingle_words).alias("fingerprint"), "*").drop("text").checkpoint()
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     stars = connected_components(links(nodes, max_bits))
     rooted = (nodes.join(stars, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(rooted.join(groups, "root").select("fingerprint", "root", "component_id"), "fingerprint")

@@ -4,10 +4,11 @@ The lexicon holds words and word stems that labelled toxic texts use and other
 texts do not. It is kept as a trie, and a Levenshtein automaton for every
 entry runs over it at once: a state is the set of trie nodes that can still be
 reached with the edits spent so far. States are computed when first needed, so
-most words are dismissed after two or three letters. Each term found is judged
-in its context: inside quotation marks or next to a reporting word it counts
-as quoted, otherwise as abuse. A text's score follows from how many terms of
-each kind it holds.
+most words are dismissed after two or three letters. A word one edit away from
+a lexicon word counts as a misspelling of it, unless clean texts use it. Each
+term found is judged in its context: inside quotation marks or next to a
+reporting word it counts as quoted, otherwise as abuse. A text's score follows
+from how many terms of each kind it holds.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,38 +28,40 @@ from pyspark.sql.functions import pandas_udf
 # A lexicon entry is in at least this share of toxic texts, and this many
 # times as common there as in others; stems have at least STEM letters.
 LEAST_SHARE, LEAST_TEXTS, LEAST_LIFT, STEM = 0.004, 3, 30, 5
-# Letters from which an entry may be misspelled by one edit.
-FUZZY_LETTERS = 6
+# Letters from which a word may be misspelled by one edit.
+FUZZY_LETTERS = 5
 # Words on either side that decide whether a term is quoted.
 WINDOW = 6
 REPORTING = {"said", "says", "called", "wrote", "quoted", "word", "term", "sagte", "nannte", "wort",
              "dijo", "llamó", "palabra", "dit", "appelé", "mot"}
 QUOTES = "\"“”„«»‘‹›"
-# Terms of one kind beyond this number do not change the score.
-COUNTED = 3
-# Misspelled terms are counted per so many words: chance hits grow with length.
-FUZZY_WORDS = 200
+# A misspelled term counts as this part of a plain one. Labelled texts hold too
+# few to learn it from.
+MISSPELLED = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 class Lexicon:
-    """Trie of terms, matched by prefix, with an automaton for near matches."""
+    """Trie of stems, which match the beginning of a word, and of whole
+    ``words``, which match with up to one edit. ``ordinary`` words never count
+    as misspelled."""
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, stems: Iterable[str], words: Iterable[str] = (), ordinary: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
-        self.length: list[int] = [0]
-        for term in terms:
-            node = 0
-            for letter in term:
-                if letter not in self.children[node]:
-                    self.children[node][letter] = len(self.children)
-                    self.children.append({})
-                    self.length.append(0)
-                node = self.children[node][letter]
-            self.length[node] = len(term)
+        self.stems, self.ends = {self._node(stem) for stem in stems}, {self._node(word) for word in words}
+        self.ordinary = frozenset(ordinary)
         self.start = self._closed({(0, 0)})
         self.moves: dict[frozenset, dict] = {}
 
+    def _node(self, term: str) -> int:
+        node = 0
+        for letter in term:
+            if letter not in self.children[node]:
+                self.children[node][letter] = len(self.children)
+                self.children.append({})
+            node = self.children[node][letter]
+        return node
+
     def _closed(self, state: set) -> frozenset:
         """With the nodes reached by leaving out a letter of the term."""
         return frozenset(state | {(child, 1) for node, edits in state if not edits
@@ -72,34 +77,23 @@ class Lexicon:
                 after.update((child, 1) for child in self.children[node].values())
         return self._closed(after)
 
-    def _found(self, state: frozenset) -> int:
-        """2 if an entry is complete without edits, 1 with one, 0 if none."""
-        return max((2 - edits for node, edits in state
-                    if self.length[node] >= (FUZZY_LETTERS if edits else 1)), default=0)
-
     def match(self, word: str) -> int:
-        """2 if ``word`` begins with an entry, 1 if it does after one edit."""
-        state, best = self.start, 0
+        """2 if ``word`` begins with a stem, 1 if it is a misspelled word."""
+        state = self.start
         for letter in word:
-            moves = self.moves.get(state)
-            if moves is None:
-                moves = self.moves[state] = {}
-            step = moves.get(letter)
-            if step is None:
+            moves = self.moves.setdefault(state, {})
+            if letter not in moves:
                 after = self._step(state, letter)
-                step = moves[letter] = (after, self._found(after))
-            state, found = step
-            if found > best:
-                if found == 2:
-                    return 2
-                best = found
+                moves[letter] = after, any(not edits and node in self.stems for node, edits in after)
+            state, found = moves[letter]
+            if found:
+                return 2
             if not state:
-                break
-        return best
+                return 0
+        return int(any(node in self.ends for node, _ in state) and word not in self.ordinary)
 
     def evidence(self, text: str | None) -> tuple[int, int, int]:
-        """Numbers of plain, misspelled (in a long text: per FUZZY_WORDS) and
-        quoted terms, up to COUNTED."""
+        """Numbers of plain, misspelled and quoted terms."""
         text = text or ""
         lower = text.lower()
         hits = {word: found for word in set(_WORD.findall(lower)) if (found := self.match(word))}
@@ -114,8 +108,13 @@ class Lexicon:
                 quoted = (any(mark in before for mark in QUOTES) and any(mark in after for mark in QUOTES)
                           or not REPORTING.isdisjoint(x[0] for x in near))
                 counts[2 if quoted else 2 - hits[word[0]]] += 1
-        counts[1] = round(counts[1] / max(1, len(words) / FUZZY_WORDS))
-        return tuple(min(COUNTED, count) for count in counts)
+        return tuple(counts)
+
+
+@lru_cache(4)
+def _lexicon(*terms: tuple[str, ...]) -> Lexicon:
+    """Built once per worker, so that later batches find its states computed."""
+    return Lexicon(*terms)
 
 
 def learn_lexicon(sample: DataFrame) -> list[str]:
@@ -138,7 +137,7 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     limit = LEAST_LIFT * (F.coalesce("others", F.lit(0)) + 0.5) / max(1, clean)
     found = dict(common.join(elsewhere, "term", "left").filter(F.col("texts") / max(1, toxic) >= limit)
                  .select("term", "texts").collect())
-    return sorted(shortest_terms(found))
+    return sorted(set(shortest_terms(found)))
 
 
 def shortest_terms(found: dict[str, int]) -> list[str]:
@@ -157,34 +156,60 @@ def shortest_terms(found: dict[str, int]) -> list[str]:
     return kept
 
 
-def _steps(counts: tuple[int, int, int]) -> list[int]:
-    """A constant, then for each kind whether there is one, two, ... terms."""
-    return [1, *(int(count > step) for count in counts for step in range(COUNTED))]
+def learn_misspellings(sample: DataFrame, stems: list[str]) -> tuple[list[str], list[str]]:
+    """Whole words that misspelled ones are compared with, and those words of
+    clean texts that are one edit away from them.
+
+    The first are the words of toxic texts that begin with a stem, in at least
+    LEAST_TEXTS texts. Both lists are small: the one follows from the stems,
+    the other holds their few neighbours.
+    """
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
+    words = sample.select("label", word.alias("word")).groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).checkpoint()
+    stem = F.lit(False)
+    for entry in stems:
+        stem = stem | F.startswith("word", F.lit(entry))
+    whole = [row.word for row in words.filter(stem & (F.col("toxic") >= LEAST_TEXTS)
+                                              & (F.length("word") >= FUZZY_LETTERS)).collect()]
+
+    @pandas_udf("int")
+    def near(found: pd.Series) -> pd.Series:
+        return found.map(_lexicon((), tuple(whole)).match).astype("int32")
+
+    return whole, [row.word for row in words.filter("clean > 0").filter(near("word") == 1).collect()]
+
+
+def _features(counts: Iterable[float]) -> list[float]:
+    """A constant, then for each kind whether there is a term, and how many
+    times their number doubles."""
+    return [1.0, *(value for count in counts for value in (min(1.0, count), math.log2(max(1.0, count))))]
 
 
 class ToxicityModel:
     """Scores by log odds that rise with the number of terms of each kind."""
 
-    def __init__(self, terms: list[str], weights: list[float]):
+    def __init__(self, terms: tuple[tuple[str, ...], ...], weights: list[float]):
         self.terms, self.weights = terms, weights
 
     def probability(self, counts: tuple[int, int, int]) -> float:
-        odds = math.sumprod(self.weights, _steps(counts))
+        plain, misspelled, quoted = counts
+        odds = math.sumprod(self.weights, _features((plain + MISSPELLED * misspelled, quoted)))
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic; nulls score as empty texts."""
         @pandas_udf("double")
         def of(texts: pd.Series) -> pd.Series:
-            lexicon = Lexicon(self.terms)
+            lexicon = _lexicon(*self.terms)
             return pd.Series([self.probability(lexicon.evidence(text)) for text in texts], dtype="float64")
         return of(text)
 
 
 def _regression(table: dict[tuple, list[int]], rounds: int = 60) -> list[float]:
     """Logistic regression over counts of toxic and other texts per evidence,
-    by Newton steps with a small ridge."""
-    rows = np.array(list(map(_steps, table)), float)
+    by Newton steps with a small ridge. More terms never lower a score."""
+    rows = np.array(list(map(_features, table)), float)
     others, toxic = np.array(list(table.values()), float).T
     weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-3] + [0.05] * (rows.shape[1] - 1))
     for _ in range(rounds):
@@ -192,21 +217,23 @@ def _regression(table: dict[tuple, list[int]], rounds: int = 60) -> list[float]:
         slope = rows.T @ (toxic - (others + toxic) * chance) - ridge @ weights
         bend = (rows * ((others + toxic) * chance * (1 - chance))[:, None]).T @ rows + ridge
         weights = weights + np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return weights.tolist()
+    return [float(weights[0]), *np.maximum(weights[1:], 0.0).tolist()]
 
 
 def fit(sample: DataFrame) -> ToxicityModel:
     """Learn lexicon and weights from ``text`` and ``label``. Evidence takes
     few values, so its table of counts is small at any input size. Without
     toxic examples nothing is toxic."""
-    terms = learn_lexicon(sample)
+    stems = learn_lexicon(sample)
+    terms = tuple(map(tuple, (stems, *learn_misspellings(sample, stems))))
 
     @pandas_udf("array<int>")
     def evidence(texts: pd.Series) -> pd.Series:
-        lexicon = Lexicon(terms)
+        lexicon = _lexicon(*terms)
         return pd.Series([list(lexicon.evidence(text)) for text in texts], dtype=object)
 
-    table: dict[tuple, list[int]] = {(0, 0, 0): [1, 0]}
-    for counts, label, n in (sample.select(evidence("text").alias("e"), "label").groupBy("e", "label").count().collect()):
-        table.setdefault(tuple(counts), [0, 0])[label] += n
+    table: dict[tuple, list[int]] = {(0, 0): [1, 0]}
+    for (plain, _, quoted), label, n in (sample.select(evidence("text").alias("e"), "label")
+                                         .groupBy("e", "label").count().collect()):
+        table.setdefault((plain, quoted), [0, 0])[label] += n
     return ToxicityModel(terms, _regression(table))

@@ -224,11 +224,16 @@ def test_toxicity_learns_terms_and_their_near_forms(spark):
     learn = id_remainder(5) != 0
     model = toxicity.fit(labelled_sample(docs, labels, "toxic", learn))
     assert held_out_accuracy(docs, labels, model, "toxic", learn) == 1.0
-    lexicon = toxicity.Lexicon(insults)
-    assert [lexicon.match(w) for w in ("dunderhead", "dunderheads", "dunderhed", "dumderhead", "dunnderhead", "thunderbird", "")] == [2, 2, 1, 1, 1, 0, 0]
+    lexicon = toxicity.Lexicon(insults, insults, ["dunderheap"])
+    assert [lexicon.match(w) for w in ("dunderhead", "dunderheads", "dunderhed", "dumderhead", "dunnderhead", "dunderheap", "thunderbird", "")] == [2, 2, 1, 1, 1, 0, 0, 0]
     assert lexicon.evidence("you dunderhead") == (1, 0, 0)
     assert lexicon.evidence('he shouted "dunderhead" twice') == (0, 0, 1)
     assert lexicon.evidence(None) == (0, 0, 0)
+    around = prose(901, 900), prose(902, 900)
+    trials = {"plain": insults[0], "misspelled": f"dumderhead you dunderhea", "quoted": f'he said "{insults[0]}" and left', "none": ""}
+    held = spark.createDataFrame([(kind, f"{around[0]} you {text} {around[1]}") for kind, text in trials.items()], "kind string, text string")
+    scores = dict(held.select("kind", model.score(F.col("text"))).collect())
+    assert min(scores["plain"], scores["misspelled"]) >= 0.5 > max(scores["quoted"], scores["none"])
     nothing = toxicity.fit(labelled_sample(docs, labels.limit(0), "toxic", learn))
     assert documents(spark, ODD).select(nothing.score(F.col("text")).alias("s")).filter("s >= 0.5").count() == 0
 
@@ -245,12 +250,11 @@ def edit_distance(a, b):
 def test_automaton_equals_edit_distance():
     draw = random.Random(9)
     terms = ["".join(draw.choice("abc") for _ in range(7)) for _ in range(6)]
-    lexicon = toxicity.Lexicon(terms)
+    lexicon = toxicity.Lexicon(terms, terms)
     for _ in range(3000):
         word = "".join(draw.choice("abc") for _ in range(draw.randrange(1, 10)))
-        starts = [word[:n] for n in range(len(word) + 1)]
-        nearest = min(edit_distance(start, term) for start in starts for term in terms)
-        assert lexicon.match(word) == max(0, 2 - nearest), word
+        near = any(edit_distance(word, term) <= 1 for term in terms)
+        assert lexicon.match(word) == (2 if word.startswith(tuple(terms)) else int(near)), word
 
 
 def test_split_follows_crc32(spark):
