@@ -25,11 +25,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest
-    id. Rows that repeat an id count as one document."""
-    first = (simhash.near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("first")).distinct())
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    id, null ids last. Ids tell no texts apart here: different texts stay even
+    if they share an id or have none, and rows that repeat both are copies."""
+    copy = F.xxhash64("text")
+    groups = simhash.grouped(docs.select("doc_id", "text", copy.alias("copy")))
+    first = (groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("kept"))
+             .select(F.col("kept.doc_id").alias("first"), F.col("kept.copy").alias("first_copy")))
+    # Of equal rows, any one stays.
+    return (docs.withColumn("_copy", copy)
+            .join(first, F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("_copy") == F.col("first_copy")), "left_semi")
+            .dropDuplicates(["doc_id", "_copy"]).drop("_copy"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
