@@ -32,6 +32,8 @@ ARC_FIELDS = {
 }
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Field of revisit records for the size of the payload that they leave out.
+PAYLOAD_BYTES = "Payload-Length"
 # Payload bytes that one WARC file holds, about.
 FILE_BYTES = 32 << 20
 _ARC_SCHEMA = ("archive string, position long, url string, ip string, captured string, mime string, "
@@ -111,7 +113,8 @@ def warc_record(row) -> bytes:
              f"WARC-Date: {when}", f"WARC-Target-URI: {row.url}", f"WARC-IP-Address: {row.ip}",
              f"WARC-Payload-Digest: sha1:{row.payload_digest}", f"WARC-Block-Digest: sha1:{digest(block)}"]
     if revisit:
-        lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <{record_id(row.to_archive, int(row.to_position))}>"]
+        lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <{record_id(row.to_archive, int(row.to_position))}>",
+                  f"{PAYLOAD_BYTES}: {len(row.payload)}"]
     kind = "application/http; msgtype=response" if row.http_header else row.mime
     lines += [f"Content-Type: {kind}", f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + RECORD_END + block
@@ -167,7 +170,8 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the WARC files in ``folder``. The size of a
-    revisit's payload comes from its HTTP header; ``sound`` says whether
+    revisit's payload comes from its record header or, in files of other
+    writers, from the HTTP header, and is null if neither has it; ``sound`` says whether
     block and payload still have their digests."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,10 +180,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 for header, block in warc_records(_plain(path, content)):
                     http, payload = split_http(block)
                     revisit = header["WARC-Type"] == "revisit"
-                    length = re.search(rb"(?im)^content-length: *(\d+)", http) if revisit else None
+                    told = re.search(rb"(?im)^content-length: *(\d+)", http)
+                    size = header.get(PAYLOAD_BYTES, told and told[1]) if revisit else len(payload)
                     named = header["WARC-Payload-Digest"].removeprefix("sha1:")
                     rows.append((header["WARC-Record-ID"].strip("<>"), header["WARC-Type"], header["WARC-Target-URI"],
-                                 header["WARC-Date"], http, int(length[1]) if length else len(payload), named,
+                                 header["WARC-Date"], http, None if size is None else int(size), named,
                                  header.get("WARC-Refers-To", "").strip("<>") or None,
                                  header["WARC-Block-Digest"] == f"sha1:{digest(block)}"
                                  and (revisit or named == digest(payload))))

@@ -29,9 +29,9 @@ CHUNK_BYTES = 4096
 # A band reaches this many times the distance from the median to the upper
 # quartile to either side. Poor texts lie mostly below the median, so the upper
 # half tells how far ordinary ones scatter. Near copies can make the distance
-# tiny, so it counts as LEAST_SPREAD at least. Length classes with fewer texts
-# and chunks than LEAST_TEXTS have only the outer limits.
-REACH, LEAST_SPREAD, LEAST_TEXTS = 6, 0.005, 50
+# tiny, so it counts as LEAST_SPREAD at least. Each length class is drawn towards
+# the trend of those near it as if that were BORROWED more texts and chunks.
+REACH, LEAST_SPREAD, BORROWED = 6, 0.005, 50
 LEVEL = 3
 _FIELDS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
            "n_repeat_words": "long", "ratio": "double", "classes": "array<int>", "ratios": "array<double>"}
@@ -90,16 +90,21 @@ def learn_bands(measured: DataFrame) -> list[tuple[float, float]]:
     equal texts, which count once), ``classes`` and ``ratios``."""
     parts = (measured.select("copy", "classes", "ratios").distinct()
              .select(F.explode(F.arrays_zip("classes", "ratios")).alias("part")))
-    found = {row.length: row for row in parts.groupBy(F.col("part.classes").alias("length")).agg(
-        F.count("*").alias("n"), F.percentile_approx("part.ratios", [0.5, 0.75], 10_000).alias("at")).collect()}
+    found = parts.groupBy(F.col("part.classes").alias("length")).agg(
+        F.count("*").alias("n"), F.percentile_approx("part.ratios", [0.5, 0.75], 10_000).alias("at")).collect()
+    lengths, counts, ratios = (np.array([row[k] for row in found], float) for k in range(3))
     bands = []
     for length in range(_CLASSES):
         _, low, high = max(band for band in BANDS if band[0] <= 2 ** (length / 2))
-        if length in found and found[length].n >= LEAST_TEXTS:
-            middle, upper = found[length].at
+        if found:
+            # Lengths outside those seen are judged like the nearest of them.
+            away = lengths - min(max(length, lengths.min()), lengths.max())
+            trend = np.polyfit(away, ratios, min(1, len(found) - 1), w=np.sqrt(counts * np.exp(-np.abs(away))))[-1]
+            own = counts * (away == 0)
+            middle, upper = (own @ ratios + BORROWED * trend) / (own.sum() + BORROWED)
             reach = REACH * max(LEAST_SPREAD, upper - middle)
             low, high = max(low, middle - reach), min(high, middle + reach)
-        bands.append((low, high))
+        bands.append((float(low), float(high)))
     return bands
 
 

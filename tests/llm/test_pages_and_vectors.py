@@ -14,16 +14,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "QUERY_ROWS", 7)
     draw = random.Random(2)
     rows = [(i, [draw.gauss(0, 0.2) for _ in range(24)]) for i in range(400)]
-    rows += [(400 + i, rows[i % 3][1]) for i in range(12)]
+    rows += [(400 + i, rows[i % 3][1]) for i in range(12)] + [rows[20]]
     rows += [(500, None), (510, [0.1, None]), (520, [float("nan")] * 24), (530, [float("inf")] * 24), (540, []), (550, [0.5])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     whole = vectors.select("vec_id", topk.quantised(F.col("embedding")).alias("vector"), F.lit(1).alias("score"))
     found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.top_k(whole, F.col("vec_id") % 10 == 0, 5).collect()}
-    held = {r.vec_id: r.vector for r in whole.collect() if r.vector is not None}
+    rows = [(r.vec_id, r.vector) for r in whole.collect() if r.vector is not None]
+    held = dict(rows)
     assert sorted(set(range(500, 560, 10)) - held.keys()) == [500, 510, 520, 530]
     expected = {}
     for query in (i for i in held if i % 10 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(held[query], other)), i) for i, other in held.items() if i != query)
+        scores = sorted((-sum(a * b for a, b in zip(held[query], other)), i) for i, other in rows if i != query)
         expected |= {(query, n): (i, -score) for n, (score, i) in enumerate(scores[:5], 1)}
     assert found == expected
     assert topk.top_k(whole.limit(0), F.lit(True)).count() == 0
@@ -100,3 +101,11 @@ def test_arc_to_warc_round_trip(spark, tmp_path):
         assert {r.url: r.payload_bytes for r in rows} == {"http://a/ b": len(odd), "http://a/2": 0, "http://a/3": len(odd), "http://a/4": 0, "dns:a": 5}
         assert {r.url: r.payload_digest for r in rows}["dns:a"] == archives.digest(b"plain")
         assert {r.captured for r in rows if r.url == "dns:a"} == {"2000-01-01T00:00:05Z"}
+
+
+def test_revisits_know_the_payload_size_without_a_content_length(spark, tmp_path):
+    body = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\nsame"
+    (tmp_path / "a.arc").write_bytes(arc(b"1", [("http://a/1", "20000101000001", body), ("http://a/2", "20000101000002", body)]))
+    folder = fresh_dir(spark, "warc")
+    archives.convert(spark, str(tmp_path), folder)
+    assert {(r.record_type, r.payload_bytes) for r in archives.read_warc(spark, folder).collect()} == {("response", 4), ("revisit", 4)}
