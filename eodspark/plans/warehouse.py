@@ -111,6 +111,37 @@ def parts_of(df: DataFrame, name: str) -> list[str]:
     return sorted("/".join(f"{column}={row[column]}" for column in PARTITIONS[name]) for row in found)
 
 
+# Files per bucketed copy. A symbol lies in one of them, with all of its days.
+SYMBOL_BUCKETS = 64
+
+
+def by_symbol(spark: SparkSession, wh: Warehouse, name: str = "bars", buckets: int = SYMBOL_BUCKETS) -> DataFrame:
+    """A stored table of bars, bucketed and sorted by symbol.
+
+    Windows and joins by symbol on it (rolling extremes, price adjustment) move
+    no bars. The copy is made when it is first asked for after a change of the
+    table; it pays when several studies read the same bars. Each of
+    the ``buckets`` is one file and one task. Joins leave the bars in place if
+    there are at least as many as ``spark.sql.shuffle.partitions``.
+    """
+    copy = wh.path(f"{name}_by_symbol/{versions.current(spark, wh.path(name))[0]}-{buckets}")
+    if not versions.current(spark, copy)[1]:
+        rows = wh.read(spark, name).repartition(buckets, "symbol")
+        versions.write_version(rows, copy, save=lambda writer, folder: (
+            writer.bucketBy(buckets, "symbol").sortBy("symbol", "trade_date").option("path", folder)
+            .saveAsTable(_table_name(folder))))
+    folder = f"{copy}/{versions.current(spark, copy)[1][0]}"
+    # A session that did not write the copy has to be told how it is laid out.
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLES[name].fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_table_name(folder)} ({columns}) USING parquet CLUSTERED BY (symbol) "
+              f"SORTED BY (symbol, trade_date) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    return spark.table(_table_name(folder))
+
+
+def _table_name(folder: str) -> str:
+    return f"by_symbol_{folder.rpartition('-')[2]}"
+
+
 class Staging:
     """Intermediate tables of one run, each in a fresh folder.
 

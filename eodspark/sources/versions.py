@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from eodspark.sources.tables import remove_folder
 
@@ -63,16 +63,18 @@ def _publish(spark: SparkSession, table: str, number: int, folders: Sequence[str
         raise RuntimeError(f"{table} was changed by another run; run this one again")
 
 
-def write_version(df: DataFrame, table: str, partition_by: Sequence[str],
-                  keep: Callable[[str], bool] = lambda folder: False) -> None:
+def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = (),
+                  keep: Callable[[str], bool] = lambda folder: False,
+                  save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet) -> None:
     """Write ``df`` as new data of ``table``, which then consists of it and of
-    those earlier folders that ``keep`` accepts. ``df`` may read the table."""
+    those earlier folders that ``keep`` accepts. ``df`` may read the table.
+    ``save`` writes the data to a given folder."""
     spark = df.sparkSession
     number, before = current(spark, table)
     added = f"version={number + 1}-{uuid.uuid4().hex[:8]}"
     files, to_path = _store(spark, table)
     try:
-        df.write.partitionBy(*partition_by).parquet(f"{table}/{added}")
+        save(df.write.partitionBy(*partition_by) if partition_by else df.write, f"{table}/{added}")
     except BaseException:
         remove_folder(spark, f"{table}/{added}")
         raise

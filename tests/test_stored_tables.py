@@ -9,10 +9,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from eodspark.operators import clean, indicators, merge
+from eodspark.operators import actions, clean, indicators, merge
 from eodspark.plans import ingest, jobs, refresh
-from eodspark.plans.warehouse import Warehouse
-from eodspark.schemas import BARS, PRICE_FIELDS, UNIVERSE_BAR_COLUMNS
+from eodspark.plans.warehouse import Warehouse, by_symbol
+from eodspark.schemas import ACTION_LOG, BARS, PRICE_FIELDS, UNIVERSE_BAR_COLUMNS
 from eodspark.session import fresh_dir
 from eodspark.sources import versions
 
@@ -194,3 +194,29 @@ def test_changed_bars_update_indicators_like_a_full_refresh(spark):
     version = versions.current(spark, wh.path("indicators"))
     refresh.update_indicators(spark, wh, bars())
     assert versions.current(spark, wh.path("indicators")) == version
+
+
+def test_bucketed_bars_are_not_shuffled(spark):
+    first = dt.date(2021, 1, 1)
+    rows = [(s, first + dt.timedelta(days=n), float(n * 7 % 50)) for s in ("A", "B", "C") for n in range(60)]
+    wh = Warehouse(fresh_dir(spark, "bucket-test"))
+    ingest.merge_into_bars(spark, wh, _bars(spark, rows))
+    log = spark.createDataFrame([("1", "A", first + dt.timedelta(days=30), "Bonus", "", 0.5, dt.datetime(2022, 1, 1))], ACTION_LOG)
+
+    def study(bars):
+        return indicators.rolling_extremes(actions.adjust_prices(bars, log))
+
+    def moved(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return sum("Exchange hashpartitioning(symbol" in line for line in plan.splitlines())
+
+    bucketed = by_symbol(spark, wh, buckets=8)
+    # Only the audit log is shuffled by symbol, or nothing if it is broadcast.
+    assert moved(indicators.rolling_extremes(bucketed)) == 0 < moved(indicators.rolling_extremes(wh.read(spark, "bars")))
+    assert moved(study(bucketed)) < moved(study(wh.read(spark, "bars")))
+    assert _rows(study(bucketed)) == _rows(study(wh.read(spark, "bars")))
+    # Another session finds the copy; a change of the table makes a new one.
+    spark.sql(f"DROP TABLE {[t.name for t in spark.catalog.listTables() if t.name.startswith('by_symbol_')][0]}")
+    assert _rows(by_symbol(spark, wh, buckets=8)) == _rows(wh.read(spark, "bars"))
+    ingest.merge_into_bars(spark, wh, _bars(spark, [("D", first, 1.0)]))
+    assert by_symbol(spark, wh, buckets=8).count() == len(rows) + 1
