@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eodspark.functions.dates import parse_trade_date
 from eodspark.operators import actions, clean, gaps, indicators
-from eodspark.plans import adjust
+from eodspark.plans import adjust, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import PRICE_FIELDS, RAW_ROWS
 from eodspark.session import fresh_dir
@@ -217,15 +217,17 @@ def test_horizon_must_be_positive(spark):
 
 
 def test_refresh_keeps_complete_rows(spark):
-    cols = "symbol string, trade_date date, week_high_52 double, week_high_52_date date, " \
-           "week_low_52 double, week_low_52_date date"
-    stored = spark.createDataFrame([("A", D(2021, 1, 1), 1.0, D(2021, 1, 1), 1.0, D(2021, 1, 1)),
-                                    ("A", D(2021, 1, 2), 1.0, None, 1.0, D(2021, 1, 1))], cols)
-    fresh = spark.createDataFrame([("A", D(2021, 1, 1), 9.0, D(2021, 1, 1), 9.0, D(2021, 1, 1)),
-                                   ("A", D(2021, 1, 2), 8.0, D(2021, 1, 2), 8.0, D(2021, 1, 2)),
-                                   ("A", D(2021, 1, 3), 7.0, D(2021, 1, 3), 7.0, D(2021, 1, 3))], cols)
-    got = {r.trade_date: r.week_high_52 for r in indicators.refresh_extremes(stored, fresh, 52).collect()}
-    assert got == {D(2021, 1, 1): 1.0, D(2021, 1, 2): 8.0, D(2021, 1, 3): 7.0}
+    """Of the two stored rows, the second lacks one of its four values."""
+    first, second, third = (D(2021, 1, n) for n in (1, 2, 3))
+    bars = _bars(spark, [("A", first, 7.0, 1.0, 1.0), ("A", second, 8.0, 1.0, 1.0), ("A", third, 9.0, 1.0, 1.0)])
+    stored = (indicators.with_extremes(bars.filter("trade_date < '2021-01-03'"))
+              .withColumns({"week_high_52": F.lit(1.0), "week_low_52": F.lit(1.0)})
+              .withColumn("week_high_52_date", F.when(F.col("trade_date") == first, F.lit(first))))
+    wh = Warehouse(fresh_dir(spark, "golden-extremes"))
+    wh.write(stored, "indicators")
+    got = {r.trade_date: (r.week_high_52, r.week_high_52_date, r.week_low_52)
+           for r in refresh.refresh_extremes(spark, wh, bars, 52).collect()}
+    assert got == {first: (1.0, first, 1.0), second: (8.0, second, 7.0), third: (9.0, third, 7.0)}
 
 
 def test_adjustment_compounds_and_reruns_add_nothing(spark):
