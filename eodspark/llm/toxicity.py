@@ -35,6 +35,8 @@ WINDOW = 6
 REPORTING = {"said", "says", "called", "wrote", "quoted", "word", "term", "sagte", "nannte", "wort",
              "dijo", "llamó", "palabra", "dit", "appelé", "mot"}
 QUOTES = "\"“”„«»‘‹›"
+# Doublings of one word up to an ordinary text's length.
+ORDINARY_LENGTH = 8
 # A misspelled term counts as this part of a plain one. Labelled texts hold too
 # few to learn it from.
 MISSPELLED = 0.7
@@ -92,13 +94,14 @@ class Lexicon:
                 return 0
         return int(any(node in self.ends for node, _ in state) and word not in self.ordinary)
 
-    def evidence(self, text: str | None) -> tuple[int, int, int]:
-        """Numbers of plain, misspelled and quoted terms."""
+    def evidence(self, text: str | None) -> tuple[int, int, int, int]:
+        """Numbers of plain, misspelled and quoted terms and, if there are
+        any, how often the number of words doubles."""
         text = text or ""
         lower = text.lower()
         hits = {word: found for word in set(_WORD.findall(lower)) if (found := self.match(word))}
         if not hits:
-            return 0, 0, 0
+            return 0, 0, 0, 0
         words = list(_WORD.finditer(lower))
         counts = [0, 0, 0]
         for at, word in enumerate(words):
@@ -108,7 +111,7 @@ class Lexicon:
                 quoted = (any(mark in before for mark in QUOTES) and any(mark in after for mark in QUOTES)
                           or not REPORTING.isdisjoint(x[0] for x in near))
                 counts[2 if quoted else 2 - hits[word[0]]] += 1
-        return tuple(counts)
+        return *counts, len(words).bit_length()
 
 
 @lru_cache(4)
@@ -167,23 +170,25 @@ def learn_misspellings(sample: DataFrame, stems: list[str]) -> tuple[list[str],
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
     words = sample.select("label", word.alias("word")).groupBy("word").agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).checkpoint()
-    stem = F.lit(False)
-    for entry in stems:
-        stem = stem | F.startswith("word", F.lit(entry))
-    whole = [row.word for row in words.filter(stem & (F.col("toxic") >= LEAST_TEXTS)
-                                              & (F.length("word") >= FUZZY_LETTERS)).collect()]
 
-    @pandas_udf("int")
-    def near(found: pd.Series) -> pd.Series:
-        return found.map(_lexicon((), tuple(whole)).match).astype("int32")
+    def matched(found: int, *terms: tuple[str, ...]) -> Column:
+        @pandas_udf("boolean")
+        def of(listed: pd.Series) -> pd.Series:
+            lexicon = _lexicon(*terms)
+            return pd.Series([lexicon.match(word) == found for word in listed], dtype=bool)
+        return of("word")
 
-    return whole, [row.word for row in words.filter("clean > 0").filter(near("word") == 1).collect()]
+    known = words.filter((F.col("toxic") >= LEAST_TEXTS) & (F.length("word") >= FUZZY_LETTERS))
+    whole = sorted(row.word for row in known.filter(matched(2, tuple(stems))).collect())
+    return whole, sorted(row.word for row in words.filter("clean > 0").filter(matched(1, (), tuple(whole))).collect())
 
 
-def _features(counts: Iterable[float]) -> list[float]:
-    """A constant, then for each kind whether there is a term, and how many
-    times their number doubles."""
-    return [1.0, *(value for count in counts for value in (min(1.0, count), math.log2(max(1.0, count))))]
+def _features(plain: float, quoted: float, length: int) -> list[float]:
+    """A constant; if there are plain terms, how often the length of an
+    ordinary text doubles, as long texts hold some by chance; then for each
+    kind whether there is a term, and how often their number doubles."""
+    return [1.0, float(max(0, length - ORDINARY_LENGTH) if plain else 0), *(
+        value for count in (plain, quoted) for value in (min(1.0, count), math.log2(max(1.0, count))))]
 
 
 class ToxicityModel:
@@ -192,9 +197,9 @@ class ToxicityModel:
     def __init__(self, terms: tuple[tuple[str, ...], ...], weights: list[float]):
         self.terms, self.weights = terms, weights
 
-    def probability(self, counts: tuple[int, int, int]) -> float:
-        plain, misspelled, quoted = counts
-        odds = math.sumprod(self.weights, _features((plain + MISSPELLED * misspelled, quoted)))
+    def probability(self, evidence: tuple[int, int, int, int]) -> float:
+        plain, misspelled, quoted, length = evidence
+        odds = math.sumprod(self.weights, _features(plain + MISSPELLED * misspelled, quoted, length))
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
     def score(self, text: Column) -> Column:
@@ -208,8 +213,9 @@ class ToxicityModel:
 
 def _regression(table: dict[tuple, list[int]], rounds: int = 60) -> list[float]:
     """Logistic regression over counts of toxic and other texts per evidence,
-    by Newton steps with a small ridge. More terms never lower a score."""
-    rows = np.array(list(map(_features, table)), float)
+    by Newton steps with a small ridge. More terms never lower a
+    score, and more words never raise it."""
+    rows = np.array([_features(*evidence) for evidence in table], float)
     others, toxic = np.array(list(table.values()), float).T
     weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-3] + [0.05] * (rows.shape[1] - 1))
     for _ in range(rounds):
@@ -217,7 +223,8 @@ def _regression(table: dict[tuple, list[int]], rounds: int = 60) -> list[float]:
         slope = rows.T @ (toxic - (others + toxic) * chance) - ridge @ weights
         bend = (rows * ((others + toxic) * chance * (1 - chance))[:, None]).T @ rows + ridge
         weights = weights + np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return [float(weights[0]), *np.maximum(weights[1:], 0.0).tolist()]
+        weights[1], weights[2:] = min(0.0, weights[1]), np.maximum(weights[2:], 0.0)
+    return weights.tolist()
 
 
 def fit(sample: DataFrame) -> ToxicityModel:
@@ -232,8 +239,8 @@ def fit(sample: DataFrame) -> ToxicityModel:
         lexicon = _lexicon(*terms)
         return pd.Series([list(lexicon.evidence(text)) for text in texts], dtype=object)
 
-    table: dict[tuple, list[int]] = {(0, 0): [1, 0]}
-    for (plain, _, quoted), label, n in (sample.select(evidence("text").alias("e"), "label")
+    table: dict[tuple, list[int]] = {(0, 0, 0): [1, 0]}
+    for (plain, _, quoted, length), label, n in (sample.select(evidence("text").alias("e"), "label")
                                          .groupBy("e", "label").count().collect()):
-        table.setdefault((plain, quoted), [0, 0])[label] += n
+        table.setdefault((plain, quoted, length), [0, 0])[label] += n
     return ToxicityModel(terms, _regression(table))

@@ -226,9 +226,9 @@ def test_toxicity_learns_terms_and_their_near_forms(spark):
     assert held_out_accuracy(docs, labels, model, "toxic", learn) == 1.0
     lexicon = toxicity.Lexicon(insults, insults, ["dunderheap"])
     assert [lexicon.match(w) for w in ("dunderhead", "dunderheads", "dunderhed", "dumderhead", "dunnderhead", "dunderheap", "thunderbird", "")] == [2, 2, 1, 1, 1, 0, 0, 0]
-    assert lexicon.evidence("you dunderhead") == (1, 0, 0)
-    assert lexicon.evidence('he shouted "dunderhead" twice') == (0, 0, 1)
-    assert lexicon.evidence(None) == (0, 0, 0)
+    assert lexicon.evidence("you dunderhead") == (1, 0, 0, 2)
+    assert lexicon.evidence('he shouted "dunderhead" twice') == (0, 0, 1, 3)
+    assert lexicon.evidence(None) == (0, 0, 0, 0)
     around = prose(901, 900), prose(902, 900)
     trials = {"plain": insults[0], "misspelled": f"dumderhead you dunderhea", "quoted": f'he said "{insults[0]}" and left', "none": ""}
     held = spark.createDataFrame([(kind, f"{around[0]} you {text} {around[1]}") for kind, text in trials.items()], "kind string, text string")
