@@ -1,5 +1,5 @@
-"""Notices and opening paragraphs of common licences, by family, and sentences
-that only sound like them."""
+"""Notices and opening paragraphs of common licences, by family, notices of
+licences outside these families, and sentences that only sound like notices."""
 
 TEMPLATES: dict[str, list[str]] = {
     "mit": [
@@ -74,3 +74,24 @@ OTHER = [
     "The file was modified and can no longer be used with this program.",
     "Mozilla published the results of its survey about the free internet.",
 ]
+
+# Notices of licences that are none of the families above.
+OTHER_LICENSES = [
+    "You should have received a copy of the GNU Affero General Public License along with this program.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "Licensed under the GNU AGPL v3.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Released under the ISC License.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "Licensed under the Eclipse Public License, version 2.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Released under the zlib License.",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "This library is free software; you may redistribute it under the terms of the Artistic License 2.0.",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    "Licensed under the SIL Open Font License, Version 1.1.",
+    "Licensed under the Microsoft Public License.",
+    "Use of this software is governed by the Business Source License included in the LICENSE file.",
+    "This software is licensed, not sold. See the end user license agreement for details.",
+]

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.llm.license_texts import OTHER, TEMPLATES
+from eodspark.llm.license_texts import OTHER, OTHER_LICENSES, TEMPLATES
 
 UNKNOWN = "unknown"
 # Words of a training window, and every how many words one begins.
@@ -33,6 +33,10 @@ LEAST_OVERLAP, LEAST_PAIRS = 0.6, 2
 # Words that say nothing about a licence on their own.
 COMMON = set("a an and any are as at be by can for from has have he his if in is it may must no not of on or our shall "
              "that the their there these this to under was we were which who will with without you your".split())
+# Where a paragraph ends: at a blank line, and at the end of a line that closes
+# with anything but a letter, digit, comma, hyphen or opening bracket. Other
+# lines are wrapped and go on in the next.
+PARAGRAPH_END = r"[ \t\r]*\n[ \t\r]*\n\s*|(?<=[^\p{L}\p{N},\-(\s])[ \t\r]*\n"
 # Between words: signs of ASCII and Latin-1, general and CJK punctuation.
 _NOT_WORD = r"[\x00-/:-@\[-`{-\u00BF\u2000-\u206F\u3000-\u303F]+"
 
@@ -99,7 +103,7 @@ def fit(spark: SparkSession) -> LicenseModel:
     the others, which it has not seen, calibrate."""
     families = [*TEMPLATES, UNKNOWN]
     rows = []
-    for label, texts in enumerate([*TEMPLATES.values(), OTHER]):
+    for label, texts in enumerate([*TEMPLATES.values(), OTHER + OTHER_LICENSES]):
         for text in texts:
             listed = _tokens(text)
             starts = range(0, max(1, len(listed) - WINDOW + STRIDE), STRIDE)
@@ -143,18 +147,19 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """(doc_id, paragraph, family, probability, overlap, confirmed, text): one
     row per paragraph that the classifier takes for a licence notice.
 
-    Paragraphs are lines, counted from 0. One without any word of the model's
+    Paragraphs are counted from 0 and end as ``PARAGRAPH_END`` says, so that a
+    notice wrapped over several lines is one. One without any word of the model's
     n-grams has no evidence for a family and is unknown, so only texts and
     paragraphs with such a word are scored. Null and empty texts yield no
     rows; repeated documents repeat theirs; other columns are not read.
     """
     anchors = F.array(*map(F.lit, model.anchors))
-    lines = (documents.select("doc_id", "text").filter(F.arrays_overlap(words(F.col("text")), anchors))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-             .withColumn("words", words(F.col("text"))).filter(F.arrays_overlap("words", anchors)))
+    paragraphs = (documents.select("doc_id", "text").filter(F.arrays_overlap(words(F.col("text")), anchors))
+                  .select("doc_id", F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text"))
+                  .withColumn("words", words(F.col("text"))).filter(F.arrays_overlap("words", anchors)))
     slope, bias = model.calibration
     least = (math.log(LEAST_PROBABILITY / (1 - LEAST_PROBABILITY)) - bias) / slope
-    return (model.with_lead(lines, _grams(F.col("words")), least)
+    return (model.with_lead(paragraphs, _grams(F.col("words")), least)
             .withColumn("probability", model.probability(F.col("found.lead")))
             .withColumn("overlap", _overlap(_pairs(F.col("words")), F.col("found.family")))
             .select("doc_id", "paragraph", "found.family", "probability", "overlap",

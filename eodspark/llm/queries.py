@@ -86,7 +86,7 @@ URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of every page is blocked or allowed."""
-    return urls.judge(read(spark, folder, "pages"), URL_RULES)
+    return urls.judge(read(spark, folder, "pages"), URL_RULES, urls.fit(bpe.default_ranks()))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

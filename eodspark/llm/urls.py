@@ -5,10 +5,15 @@ probable segmentation under word frequencies (a Viterbi search), and a
 multinomial naive Bayes model scores the words of host and path. It learns
 from bundled names of unwanted and ordinary sites. The URLs that rules decide
 would only teach it the domains and languages that the rules name.
+
+Word frequencies come from the vocabulary of a public tokenizer, whose tokens
+are ordered by how common they are. So the verdict on a URL depends on that URL
+alone, whatever else is judged with it.
 """
 
 from __future__ import annotations
 
+import base64
 import math
 import re
 from collections import Counter
@@ -22,12 +27,9 @@ from pyspark.sql.functions import pandas_udf
 from eodspark.llm.url_names import ORDINARY, UNWANTED
 
 BLOCK, ALLOW = "block", "allow"
-# Words rarer than this share of all words are left out of a model, so it has
-# at most one over this share entries, however large the input.
-LEAST_SHARE = 1e-5
 LONGEST_WORD = 24
 # Words of the bundled names count as this frequent at least when host names
-# are split, so that they are found whatever the titles hold.
+# are split.
 NAMED_SHARE = 1e-4
 _WORD = re.compile(r"[^\W\d_]+")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,11 +62,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 class WordModel:
-    """Word frequencies, and word counts of blocked and allowed URLs."""
+    """Word frequencies (shares of all text), and word counts of blocked and
+    allowed names."""
 
-    def __init__(self, words: dict[str, int], blocked: dict[str, int], allowed: dict[str, int], urls: tuple[int, int]):
-        self.total = sum(words.values()) + 1
-        self.costs = {word: math.log(self.total / count) for word, count in words.items()}
+    def __init__(self, shares: dict[str, float], blocked: dict[str, int], allowed: dict[str, int], urls: tuple[int, int]):
+        self.costs = {word: -math.log(share) for word, share in shares.items()}
+        self.unknown = max(self.costs.values(), default=0.0)
         vocabulary = len(blocked.keys() | allowed.keys()) + 1
         sizes = [sum(counts.values()) + vocabulary for counts in (blocked, allowed)]
         self.weights = {word: math.log((blocked.get(word, 0) + 1) / sizes[0]) - math.log((allowed.get(word, 0) + 1) / sizes[1])
@@ -78,7 +81,7 @@ class WordModel:
     def _cost(self, word: str) -> float:
         """Unknown words are dearer the longer they are, so that they are
         split where known words fit."""
-        return self.costs.get(word) or math.log(self.total) + 3.0 * len(word)
+        return self.costs.get(word) or self.unknown + 3.0 * len(word)
 
     def _segment(self, name: str) -> tuple[str, ...]:
         """The most probable words that make up ``name``."""
@@ -113,34 +116,41 @@ def _name_words(names: str) -> tuple[Counter, int]:
     return Counter(_WORD.findall(names)), len(re.findall(r"[^;\n]+", names))
 
 
-def fit(pages: DataFrame) -> WordModel:
-    """Word frequencies from the titles of ``pages`` (``html``), classes from
-    the bundled names."""
-    title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
-    words = pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequencies = dict(counts.filter(F.col("n") >= LEAST_SHARE * total).collect())
+def word_shares(ranks: bytes) -> dict[str, float]:
+    """Frequencies of the whole words among a vocabulary's tokens: those that
+    begin with a space. By Zipf's law a word's share falls with its rank."""
+    tokens = (line.split() for line in ranks.splitlines() if line.strip())
+    words = ((base64.b64decode(token).decode("utf-8", "replace"), int(rank)) for token, rank in tokens)
+    found: dict[str, int] = {}
+    for word, rank in words:
+        if word[:1] == " " and _WORD.fullmatch(word[1:]):
+            found[word[1:].lower()] = min(rank + 1, found.get(word[1:].lower(), rank + 1))
+    whole = sum(1 / rank for rank in found.values())
+    return {word: 1 / rank / whole for word, rank in found.items()}
+
+
+def fit(ranks: bytes) -> WordModel:
+    """Word frequencies from a vocabulary file's content (see
+    ``bpe.read_ranks``), classes from the bundled names."""
+    shares = word_shares(ranks)
     (blocked, n_blocked), (allowed, n_allowed) = _name_words(UNWANTED), _name_words(ORDINARY)
-    least = max(1, NAMED_SHARE * total)
-    frequencies |= {word: max(least, frequencies.get(word, 0)) for word in blocked | allowed}
-    return WordModel(frequencies, blocked, allowed, (n_blocked, n_allowed))
+    shares |= {word: max(NAMED_SHARE, shares.get(word, 0)) for word in blocked | allowed}
+    return WordModel(shares, blocked, allowed, (n_blocked, n_allowed))
 
 
-def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], model: WordModel) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every page.
 
     ``rules`` maps rules such as ``example.net/en/`` to ``block`` or
     ``allow``. URLs that no rule fits are blocked if the model finds that more
     likely; null and odd URLs have an empty host and path. Repeated rows are
-    judged alike; columns other than ``page_id``, ``url``, ``html`` are not read.
+    judged alike; columns other than ``page_id`` and ``url`` are not read.
     """
     parts = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     verdicts = F.coalesce(*(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()),
                           F.lit(None).cast("string"))
     ruled = (parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
              .withColumn("verdict", verdicts))
-    model = fit(pages)
 
     @pandas_udf("double")
     def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:

@@ -268,3 +268,15 @@ def test_license_notices(spark):
     found = licenses.scan(documents(spark, texts * 2), licenses.fit(spark)).filter("confirmed").collect()
     assert sorted((r.doc_id % 6, r.paragraph, r.family) for r in found) == sorted(
         2 * [(0, 1, "apache"), (5, 0, "mit"), (5, 2, "cc-by-nc")])
+
+
+def test_wrapped_notices_are_one_and_other_licenses_unknown(spark):
+    """The last notices are of licences that the model was not shown."""
+    wrapped = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+               "documentation files, to deal\nin the Software without restriction, including without limitation the rights\nto use, "
+               "copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software")
+    texts = [f"{prose(1)}\n\n{wrapped}\n\n{prose(2)}", "Licensed under the Open Software License version 3.0.",
+             "Released under the European Union Public Licence, version 1.2.", "Licensed under the PostgreSQL License.",
+             "This file is released under the Academic Free License.", "Licensed under the Universal Permissive License."]
+    found = licenses.scan(documents(spark, texts), licenses.fit(spark)).collect()
+    assert [(r.doc_id, r.family, r.confirmed, r.text) for r in found] == [(0, "mit", True, wrapped)]

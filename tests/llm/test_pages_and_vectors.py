@@ -2,10 +2,12 @@
 
 import gzip
 import random
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from eodspark.llm import archives, topk, urls
+from eodspark.llm import archives, bpe, topk, urls
 from eodspark.session import fresh_dir
 
 
@@ -34,7 +36,12 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
 RULES = {"net/": "block", "example.net/en/": "allow"}
 
 
-def test_url_parts_rules_and_verdicts(spark):
+@pytest.fixture(scope="module")
+def url_model():
+    return urls.fit(bpe.default_ranks())
+
+
+def test_url_parts_rules_and_verdicts(spark, url_model):
     given = [
         ("http://WWW.Example.NET/en/1?x=/#y", "www.example.net", "/en/1", "example.net/en/"),
         ("http://example.net/fr/1", "example.net", "/fr/1", "net/"),
@@ -45,30 +52,45 @@ def test_url_parts_rules_and_verdicts(spark):
     ]
     pages = spark.createDataFrame([(i, url, None, "clash") for i, (url, *_) in enumerate(given)],
                                   "page_id long, url string, html string, rule string")
-    found = sorted(urls.judge(pages, RULES).collect())
+    found = sorted(urls.judge(pages, RULES, url_model).collect())
     assert [(r.host, r.path, r.rule) for r in found] == [tuple(x[1:]) for x in given]
     assert [r.verdict for r in found[:2]] == ["allow", "block"] and {r.verdict for r in found} <= {"allow", "block"}
-    assert urls.judge(pages.limit(0), RULES).count() == 0
+    assert urls.judge(pages.limit(0), RULES, url_model).count() == 0
+
+
+def test_segmentation_equals_brute_force(url_model):
+    def cheapest(name):
+        cuts = (c for n in range(len(name)) for c in combinations(range(1, len(name)), n))
+        return min((tuple(name[i:j] for i, j in zip((0, *c), (*c, len(name)))) for c in cuts),
+                   key=lambda words: sum(map(url_model._cost, words)))
+
+    names = ["greencasino", "essexcars", "winterwindow", "qzxvbets", "a", "pokerxroom"]
+    assert [url_model.segment(name) for name in names] == list(map(cheapest, names))
+    assert url_model.segment("bestonlinecasinobonus") == ("best", "online", "casino", "bonus")
+    assert url_model.segment("") == ()
+
+
+def test_names_that_only_contain_unwanted_words_pass(url_model):
+    """Words that no bundled name has, some of which hold an unwanted one."""
+    ordinary = ["essexcars.example.org", "sussexwindows.example.org", "alphabetgames.example.org", "winterassets.example.org"]
+    assert all(url_model.score(host, "/") < 0 for host in ordinary)
+    assert url_model.score("megacasinobonus.example.org", "/") > 0
 
 
-def test_unknown_hosts_follow_the_words_of_judged_ones(spark):
-    """Host names run words together that the titles hold apart."""
-    rows = [(i, f"http://{'casino' if i % 2 else 'garden'}{w}.{'net/fr' if i % 2 else 'example.net/en'}/{i}", f"<title>Casino garden {w}</title>")
-            for i, w in enumerate(["club", "house", "green", "first"] * 30)]
-    rows += [(900, "http://greencasino.org/x", ""), (901, "http://greengarden.org/x", "")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = {r.page_id: r.verdict for r in urls.judge(pages, RULES).filter("page_id >= 900").collect()}
+def test_hosts_with_words_run_together(spark, url_model):
+    pages = spark.createDataFrame([(900, "http://greencasino.org/x"), (901, "http://greengarden.org/x")], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in urls.judge(pages, RULES, url_model).collect()}
     assert found == {900: "block", 901: "allow"}
 
 
-def test_rules_do_not_teach_domain_endings(spark):
+def test_rules_do_not_teach_domain_endings(spark, url_model):
     """All .com pages that a rule decides are blocked, all .org pages allowed."""
     rows = [(i, f"http://site.{'example.com/de' if i % 2 else 'example.org/fr'}/{i}", "") for i in range(60)]
     others = {"http://blog.gardenclub.example.com/en/1": "allow", "http://qrtlm.example.com/en/2": "allow",
               "http://freecasino.example.org/en/3": "block", "http://m.cheap-pills.example.org/en/4": "block",
               "http://site.example.org/en/onlinecasino/5": "block"}
     pages = spark.createDataFrame(rows + [(100, url, "") for url in others], "page_id long, url string, html string")
-    judged = urls.judge(pages, {"example.com/de/": "block", "org/fr/": "allow"}).filter("page_id = 100")
+    judged = urls.judge(pages, {"example.com/de/": "block", "org/fr/": "allow"}, url_model).filter("page_id = 100")
     found = {f"http://{r.host}{r.path}": r.verdict for r in judged.collect()}
     assert found == others
 
