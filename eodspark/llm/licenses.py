@@ -33,10 +33,10 @@ LEAST_OVERLAP, LEAST_PAIRS = 0.6, 2
 # Words that say nothing about a licence on their own.
 COMMON = set("a an and any are as at be by can for from has have he his if in is it may must no not of on or our shall "
              "that the their there these this to under was we were which who will with without you your".split())
-# Where a paragraph ends: at a blank line, and at the end of a line that closes
-# with anything but a letter, digit, comma, hyphen or opening bracket. Other
-# lines are wrapped and go on in the next.
-PARAGRAPH_END = r"[ \t\r]*\n[ \t\r]*\n\s*|(?<=[^\p{L}\p{N},\-(\s])[ \t\r]*\n"
+# Where a paragraph ends: at a blank line, after a line that closes with anything
+# but a letter, digit, comma, hyphen or opening bracket, and after one too long to
+# be wrapped. Other lines go on in the next.
+PARAGRAPH_END = r"\n(?:[ \t\r]*\n\s*|(?<=[^\p{L}\p{N},\-(\s][ \t\r]{0,3}\n)|(?<=[^\n]{120}\n))"
 # Between words: signs of ASCII and Latin-1, general and CJK punctuation.
 _NOT_WORD = r"[\x00-/:-@\[-`{-\u00BF\u2000-\u206F\u3000-\u303F]+"
 
