@@ -29,6 +29,8 @@ ANNOUNCEMENT_KEY = ["source_file", "row_index", "symbol", "exec_date"]
 
 # Products this close to 1 change no price and are not actions.
 NEUTRAL_TOLERANCE = 1e-9
+# The audit log keeps factors to six decimals.
+LOGGED_PRECISION = 1e-6
 
 NO_HISTORY, BLENDED, ZERO, SIMPLE = "no_history", "blended", "zero", "simple"
 
@@ -363,6 +365,30 @@ def log_rows(approved: DataFrame, run_time: Column) -> DataFrame:
         run_time.cast("timestamp").alias("applied_timestamp"))
 
 
+def audit_log(action_log: DataFrame, announced: DataFrame) -> DataFrame:
+    """Every logged action against the factors that the announcements give.
+
+    ``announced`` are ``combine_factors`` rows. A factor is ``confirmed`` if it
+    equals the announced one to the six decimals that the log keeps, else it is
+    a ``wrong_factor``. An action announced for that day under another type only
+    is an ``other_type``, which the next run would apply again; one without any
+    announcement is ``unannounced``. The list per symbol and day holds the
+    announcements of that day.
+    """
+    listed = F.array_sort(F.collect_list(F.struct("source_file", "row_index", "action_type", "adjustment_factor")))
+    by_day = announced.groupBy("symbol", "exec_date").agg(listed.alias("_announced"))
+    same = F.filter("_announced", lambda a: a["action_type"] == F.col("action_type"))
+    types = F.array_sort(F.array_distinct(F.transform("_announced", lambda a: a["action_type"])))
+    finding = (F.when(F.abs(F.col("logged_factor") - F.col("expected_factor")) <= LOGGED_PRECISION, "confirmed")
+               .when(F.col("expected_factor").isNotNull(), "wrong_factor")
+               .when(F.size("announced_types") > 0, "other_type").otherwise("unannounced"))
+    return (logged_factors(action_log).withColumnRenamed("factor", "logged_factor")
+            .join(by_day, ["symbol", "exec_date"], "left")
+            .select(*ACTION_KEY, "logged_factor", F.get(same, F.lit(0))["adjustment_factor"].alias("expected_factor"),
+                    F.coalesce(types, F.array().cast("array<string>")).alias("announced_types"))
+            .withColumn("finding", finding))
+
+
 # --- back-adjustment -------------------------------------------------------------
 
 def logged_factors(action_log: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from eodspark.operators import clean, merge
 from eodspark.plans.warehouse import Staging, Warehouse, parts_of
-from eodspark.schemas import ROW_KEY
+from eodspark.schemas import BAR_COLUMNS, BAR_KEY, ROW_KEY
+from eodspark.session import scratch_root
 from eodspark.sources.price_files import read_price_tables
 from eodspark.sources.price_rows import bar_rows, price_file_names, unreadable_files
 
@@ -99,6 +100,46 @@ def ingest_folder(spark: SparkSession, path: str, wh: Warehouse, run_time: dt.da
         return ingest_bars(spark, stage(rows, "price-rows"), files, wh, run_time, reload_all)
 
 
+def withdraw_file(spark: SparkSession, price_rows: DataFrame, price_files: DataFrame, wh: Warehouse,
+                  file_name: str) -> DataFrame:
+    """Take a loaded price file back out of the bars table and return what that
+    changed: (symbol, trade_date, restored_from, old_close, new_close) for every
+    bar that came from the file.
+
+    Each such bar falls back to the best row of the other files in the ledger,
+    or goes if they have none. Files take precedence as in a full reload. Only
+    months with such bars are rewritten. The file's rejects go too, and last its
+    name in the ledger, so that a corrected file of that name loads and a run
+    that fails half-way can be repeated. A file that the ledger does not list
+    changes nothing.
+    """
+    scratch_root(spark)
+    with Staging(spark, wh) as stage:
+        ledger = stage(merge.clean_ledger(wh.read(spark, "loaded_files")), "ledger")
+        own = F.col("source_file") == file_name
+        loaded = merge.broadcast_if_small(ledger if not ledger.filter(own).isEmpty() else ledger.limit(0))
+        rows = bar_rows(price_rows, price_files).join(loaded, "source_file", "left_semi")
+        keys = stage(clean.dedupe_bars(clean.cleaned_rows(rows.filter(own))).select(*BAR_KEY).distinct(), "keys")
+        bar = F.struct("source_file", *BAR_COLUMNS)
+        others = F.when(~own, F.struct("source_file", -F.col("row_index")))
+        versions = clean.rows_where(clean.cleaned_rows(rows), F.col("error_reason").isNull(),
+                                    [F.col("row_index"), bar.alias("bar")]).select("row_index", "bar.*")
+        withdrawn = stage(versions.join(merge.broadcast_if_small(keys), BAR_KEY, "left_semi")
+                          .groupBy(*BAR_KEY).agg(F.max("source_file").alias("source_file"), F.max_by(bar, others).alias("bar"))
+                          .filter(own), "withdrawn")
+        months = parts_of(withdrawn, "bars")
+        stored = wh.read(spark, "bars", months)
+        changes = (withdrawn.join(stored.select(*BAR_KEY, F.col("close").alias("old_close")), BAR_KEY, "left")
+                   .select(*BAR_KEY, F.col("bar.source_file").alias("restored_from"), "old_close",
+                           F.col("bar.close").alias("new_close")).checkpoint())
+        if months:
+            restored = withdrawn.filter("bar is not null").select("bar.*").select(*BAR_COLUMNS)
+            wh.replace_parts(stored.join(withdrawn, BAR_KEY, "left_anti").unionByName(restored), "bars", months)
+        wh.write(wh.read(spark, "rejects").filter(~own), "rejects")
+        wh.write(ledger.filter(~own), "loaded_files")
+    return changes
+
+
 def legacy_load_bars(spark: SparkSession, price_rows: DataFrame, price_files: DataFrame,
                      wh: Warehouse, run_time: dt.datetime) -> DataFrame:
     """The older loader: no date backfill, no de-duplication; appends every

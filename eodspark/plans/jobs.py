@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.operators import actions, clean, gaps, indicators, merge, studies
+from eodspark.operators import actions, clean, gaps, indicators, market, merge, securities, studies
 from eodspark.plans import adjust, ingest, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import ACTIONS, BAR_COLUMNS, UNIVERSE_BAR_COLUMNS
@@ -30,6 +30,8 @@ UNIVERSE_INDEX = "LARGE50"
 NEAR_HIGH_THRESHOLD = 0.95
 # Day up to which the download range is asked for.
 PENDING_AS_OF = dt.date(2025, 1, 10)
+# The delivered file that is taken back.
+WITHDRAWN_FILE = "history_restated_2021.csv"
 
 
 def _run_time() -> dt.datetime:
@@ -212,6 +214,16 @@ def write_bars_table(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(spark, "bars")
 
 
+def withdraw_price_file(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes when a file is taken out of the fully loaded bars table."""
+    return ingest.withdraw_file(spark, _t(spark, folder, "price_rows"), _t(spark, folder, "price_files"),
+                                _ingest(spark, folder, reload_all=True), WITHDRAWN_FILE)
+
+
+def renamed_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return securities.renamed_symbols(_kept(spark, _bars(spark, folder).select("symbol", "isin", "trade_date")))
+
+
 # --- universe and indicators ----------------------------------------------------------
 
 def upsert_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +387,10 @@ def adjust_prices(spark: SparkSession, folder: str) -> DataFrame:
     return actions.adjusted_bars(_bars(spark, folder), _t(spark, folder, "action_log"))
 
 
+def action_log_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return actions.audit_log(_t(spark, folder, "action_log"), combine_factors(spark, folder))
+
+
 def apply_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "corporate-actions", ("action_log",))
     return adjust.apply_corporate_actions(
@@ -401,11 +417,28 @@ def total_return_prices(spark: SparkSession, folder: str) -> DataFrame:
     return studies.total_return_prices(bars, _t(spark, folder, "action_log"), _parsed(spark, folder))
 
 
-def near_high_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-high screen replayed for every index. Rows of symbols in no
-    index are dropped before any ranking."""
-    members = merge.memberships(_t(spark, folder, "index_members"))
+def trend_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return market.trend_indicators(adjust_prices(spark, folder))
+
+
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    return market.market_breadth(adjust_prices(spark, folder))
+
+
+def _index_bars(spark: SparkSession, folder: str, members: DataFrame) -> DataFrame:
+    """Adjusted bars of the symbols in ``members``. Rows of others are dropped
+    before any ranking."""
     listed = merge.broadcast_if_small(members.select("symbol").distinct())
     bars = clean.latest_file_wins(_cleaned(spark, folder).join(listed, "symbol", "left_semi"))
-    adjusted = actions.adjust_prices(bars, _t(spark, folder, "action_log"))
-    return studies.near_high_backtest(adjusted, members)
+    return actions.adjust_prices(bars, _t(spark, folder, "action_log"))
+
+
+def index_levels(spark: SparkSession, folder: str) -> DataFrame:
+    members = market.members_since(_t(spark, folder, "index_members"))
+    return market.index_levels(_index_bars(spark, folder, members), members)
+
+
+def near_high_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-high screen replayed for every index."""
+    members = merge.memberships(_t(spark, folder, "index_members"))
+    return studies.near_high_backtest(_index_bars(spark, folder, members), members)
