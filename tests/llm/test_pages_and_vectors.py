@@ -21,18 +21,23 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     whole = vectors.select("vec_id", topk.quantised(F.col("embedding")).alias("vector"), F.lit(1).alias("score"))
     found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.top_k(whole, F.col("vec_id") % 10 == 0, 5).collect()}
-    rows = [(r.vec_id, r.vector) for r in whole.collect() if r.vector is not None]
-    held = dict(rows)
+    held = {r.vec_id: r.vector for r in whole.collect() if r.vector is not None}
     assert sorted(set(range(500, 560, 10)) - held.keys()) == [500, 510, 520, 530]
     expected = {}
     for query in (i for i in held if i % 10 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(held[query], other)), i) for i, other in rows if i != query)
+        scores = sorted((-sum(a * b for a, b in zip(held[query], other)), i) for i, other in held.items() if i != query)
         expected |= {(query, n): (i, -score) for n, (score, i) in enumerate(scores[:5], 1)}
     assert found == expected
     assert topk.top_k(whole.limit(0), F.lit(True)).count() == 0
     assert topk.top_k(whole.filter("vec_id < 3"), F.col("vec_id") == 0).count() == 2
 
 
+def test_a_repeated_vector_takes_one_rank(spark):
+    rows = [(0, [1]), (1, [9]), (1, [9]), (1, [9]), (2, [5]), (3, [4]), (0, [1])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0, 3)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 9), (0, 2, 2, 5), (0, 3, 3, 4)]
+
+
 RULES = {"net/": "block", "example.net/en/": "allow"}
 
 
