@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from eodspark.functions import dates
 from eodspark.functions.dates import parse_trade_date
 from eodspark.operators import actions, clean, gaps, indicators
 from eodspark.plans import adjust, refresh
@@ -283,3 +284,17 @@ def test_history_gaps_count_market_days_between_bars(spark):
         ("BBB", D(2023, 1, 2), D(2023, 1, 5), D(2023, 1, 3), D(2023, 1, 4), 2),
         ("DDD", D(2023, 1, 4), D(2023, 1, 9), D(2023, 1, 5), D(2023, 1, 5), 1),
     ]
+
+
+def test_formats_are_only_skipped_where_they_cannot_fit(spark):
+    texts = ["23-JUN-2021", "0023-jun-2021", "3-Jun-21", "3-JUN-21 10:11:12", "23-JUN-2021 00:00:00", "3/6/2021", "3/6/21",
+             "2021-6-3", "2021-06-0003", "0003-6-2021", "3-6-2021", "3.6.2021", "3 Jun 2021", "3-6-21", "+3-JUN-2021", "31-FEB-2022",
+             "3-JUN-+12021", "+12021-6-3", "3 Jun 2021 ", "JUN", "-", "3-JUN-", "12:30", "3-JUN-2021 1:2:3", "٣-6-2021"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    formats = ["d-MMM-yyyy", "d-MMM-yy", "d-MMM-yyyy HH:mm:ss", "d-MMM-yy HH:mm:ss", *dates.FALLBACK_FORMATS]
+    for fmt in formats:
+        parsed = F.try_to_timestamp("t", F.lit(fmt))
+        lost = rows.filter(parsed.isNotNull() & ~dates._may_fit(F.col("t"), fmt)).collect()
+        assert not lost, (fmt, lost)
+    tried = rows.select("t", sum(dates._may_fit(F.col("t"), fmt).cast("int") for fmt in formats).alias("n")).filter("n > 2")
+    assert tried.isEmpty()
