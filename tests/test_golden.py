@@ -4,6 +4,8 @@ All rows are made up for the tests; symbols and files are invented.
 """
 
 import datetime as dt
+import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -298,3 +300,44 @@ def test_formats_are_only_skipped_where_they_cannot_fit(spark):
         assert not lost, (fmt, lost)
     tried = rows.select("t", sum(dates._may_fit(F.col("t"), fmt).cast("int") for fmt in formats).alias("n")).filter("n > 2")
     assert tried.isEmpty()
+
+
+def test_extremes_equal_brute_force(spark):
+    """Gaps, ties, nulls, repeated days and rows without a day or symbol."""
+    draw = random.Random(4)
+    start = dt.date(2020, 1, 1)
+    values = [None, float("nan"), float("inf"), -0.0, 0.0, -2.5, 1.0, 1.5, 3.0]
+    rows = [(draw.choice(["A", "B", None]), draw.choice([None, *[start + dt.timedelta(draw.randrange(90)) for _ in range(20)]]),
+             draw.choice(values), draw.choice(values)) for _ in range(300)]
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, high double, low double")
+
+    def rank(value):
+        return (value != value, 0 if value != value else value)
+
+    expected = []
+    for symbol, day, high, low in rows:
+        line = [symbol, day, high, low]
+        for weeks in (1, 5):
+            frame = [r for r in rows if r[0] == symbol and (r[1] is None if day is None else r[1] is not None and
+                                                            dt.timedelta(0) <= day - r[1] <= dt.timedelta(weeks=weeks))]
+            for column, pick in ((2, max), (3, min)):
+                known = [r for r in frame if r[column] is not None]
+                best = pick((r[column] for r in known), key=rank, default=None)
+                dated = [r[1] for r in known if rank(r[column]) == rank(best) and r[1]]
+                line += [best, min(dated, default=None)]
+        expected.append(line)
+    found = indicators.with_extremes(bars, (1, 5), low_source="low").collect()
+
+    def comparable(lines):
+        return sorted(str([x + 0.0 if isinstance(x, float) else x for x in line]) for line in lines)
+
+    assert comparable(found) == comparable(expected)
+
+
+def test_long_horizons_cost_no_more_than_short_ones(spark):
+    days = spark.range(60_000).selectExpr("'A' AS symbol", "date_add(DATE'1850-01-01', int(id)) AS trade_date",
+                                          "double(id * 7919 % 60013) AS high")
+    began = time.monotonic()
+    highest = indicators.rolling_high(days, 8_000).agg(F.max("week_high_8000")).first()[0]
+    assert highest == max(i * 7919 % 60013 for i in range(60_000))
+    assert time.monotonic() - began < 30
