@@ -16,7 +16,7 @@ from eodspark.operators import actions, clean, gaps, indicators
 from eodspark.plans import adjust, refresh
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import PRICE_FIELDS, RAW_ROWS
-from eodspark.session import fresh_dir
+from eodspark.session import LARGEST_COMPILED_METHOD, fresh_dir
 
 D = dt.date
 
@@ -341,3 +341,15 @@ def test_long_horizons_cost_no_more_than_short_ones(spark):
     highest = indicators.rolling_high(days, 8_000).agg(F.max("week_high_8000")).first()[0]
     assert highest == max(i * 7919 % 60013 for i in range(60_000))
     assert time.monotonic() - began < 30
+
+
+def test_row_cleaning_is_compiled(spark):
+    """Spark must not put the steps into one method too long to be compiled."""
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    clean.cleaned_rows(spark.createDataFrame([], RAW_ROWS))
+    assert int(spark.conf.get(limit)) == LARGEST_COMPILED_METHOD
+    spark.conf.set(limit, "4000")
+    clean.cleaned_rows(spark.createDataFrame([], RAW_ROWS))
+    assert spark.conf.get(limit) == "4000"
+    spark.conf.unset(limit)
