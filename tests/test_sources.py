@@ -6,13 +6,14 @@ All file contents are made up for the tests.
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 import zipfile
 
 import pytest
 
 from eodspark.plans.warehouse import Warehouse
-from eodspark.session import fresh_dir
+from eodspark.session import LARGEST_COMPILED_METHOD, fresh_dir
 from eodspark.sources import action_files, price_files, tables
 from eodspark.streaming import ingest_stream
 from eodspark import schemas
@@ -203,3 +204,21 @@ def test_records_that_span_file_splits(spark, tmp_path):
         assert rows == list(enumerate(_joined(text))), name
         assert heads.get(name) == (rows[0][1] if rows else None)
         assert list(price_files._records(text.splitlines(keepends=True))) == _joined(text)
+
+
+def _longest_method(spark, df) -> int:
+    """Bytes of the longest method that Spark generates for ``df``."""
+    df = df.select("*")
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text)))
+
+
+def test_binding_of_lines_is_compiled(spark, tmp_path):
+    _write(tmp_path, FILES)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows, _ = price_files.read_price_tables(spark, str(tmp_path))
+        assert _longest_method(spark, rows) <= LARGEST_COMPILED_METHOD
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
