@@ -10,6 +10,7 @@ import re
 import tempfile
 import zipfile
 
+import pandas as pd
 import pytest
 
 from eodspark.plans.warehouse import Warehouse
@@ -222,3 +223,15 @@ def test_binding_of_lines_is_compiled(spark, tmp_path):
         assert _longest_method(spark, rows) <= LARGEST_COMPILED_METHOD
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_headers_of_archives_are_read_without_the_rest(tmp_path, monkeypatch):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as zf:
+        zf.writestr("in/long.csv", "\nHEAD\n" + "line\n" * 1000)
+        zf.writestr("empty.csv", "")
+    taken, records = [], price_files._records
+    monkeypatch.setattr(price_files, "_records", lambda lines: records(taken.append(line) or line for line in lines))
+    members = pd.DataFrame({"path": f"file:{tmp_path}/a.zip", "member": ["in/long.csv", "empty.csv"]})
+    (found,) = price_files._member_headers(iter([members]))
+    assert [*zip(found["source_file"], found["header"])] == [("long.csv", "HEAD"), ("empty.csv", None)]
+    assert len(taken) == 2
