@@ -99,6 +99,13 @@ def test_numbers(spark):
     assert [r.n for r in got] == [None, None, None, None, None, 12, 7, None, None, 1200]
 
 
+def test_white_space_around_numbers_does_not_matter(spark):
+    from eodspark.functions.numbers import lenient_double, lenient_long
+    texts = spark.createDataFrame([("\t7\n",), ("\r\n-1,200.0 ",), ("7\n5",), ("\t",)], "v string")
+    got = texts.select(lenient_double(F.col("v")), lenient_long(F.col("v"))).collect()
+    assert [tuple(r) for r in got] == [(7.0, 7), (-1200.0, -1200), (None, None), (None, None)]
+
+
 ANNOUNCED = [
     ("FACE VALUE SPLIT FROM RS.10 TO RS.2", "Face Split", 0.2),
     ("Face Value Split (Sub-Division) - From Rs 10/- Per Share To Re 1/- Per Share", "Face Split", 0.1),
