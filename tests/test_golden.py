@@ -106,6 +106,12 @@ def test_white_space_around_numbers_does_not_matter(spark):
     assert [tuple(r) for r in got] == [(7.0, 7), (-1200.0, -1200), (None, None), (None, None)]
 
 
+def test_ranking_sorts_rows_once(spark, capsys):
+    raw = spark.createDataFrame([], RAW_ROWS)
+    clean.ranked_rows(clean.cleaned_rows(raw.repartition(2))).explain()
+    assert capsys.readouterr().out.count(" Sort [") == 1
+
+
 ANNOUNCED = [
     ("FACE VALUE SPLIT FROM RS.10 TO RS.2", "Face Split", 0.2),
     ("Face Value Split (Sub-Division) - From Rs 10/- Per Share To Re 1/- Per Share", "Face Split", 0.1),
