@@ -112,6 +112,15 @@ def test_ranking_sorts_rows_once(spark, capsys):
     assert capsys.readouterr().out.count(" Sort [") == 1
 
 
+def test_rows_of_days_by_any_form_of_their_date(spark):
+    texts = {"a.csv": ["23-JUN-2021", "2021-06-23", "24-JUN-2021", "no date", None], "20210623_x.csv": [None, " "]}
+    rows = [(name, n, at) for name, dates in texts.items() for n, at in enumerate(dates)]
+    raw = spark.createDataFrame(rows, "source_file string, row_index bigint, timestamp string")
+    days = spark.sql("select date'2021-06-23' as trade_date")
+    assert sorted(tuple(r)[:2] for r in clean.rows_of_days(raw, days).collect()) == [
+        ("20210623_x.csv", 0), ("20210623_x.csv", 1), ("a.csv", 0), ("a.csv", 1)]
+
+
 ANNOUNCED = [
     ("FACE VALUE SPLIT FROM RS.10 TO RS.2", "Face Split", 0.2),
     ("Face Value Split (Sub-Division) - From Rs 10/- Per Share To Re 1/- Per Share", "Face Split", 0.1),
