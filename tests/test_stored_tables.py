@@ -196,6 +196,13 @@ def test_changed_bars_update_indicators_like_a_full_refresh(spark):
     assert versions.current(spark, wh.path("indicators")) == version
 
 
+def test_rows_to_refresh_read_a_history_once(spark):
+    """A frame that ends with the history is read anew for each of its bars."""
+    bars = _bars(spark, [("A", dt.date(2021, 1, 1), 1.0)]).select(*UNIVERSE_BAR_COLUMNS)
+    needed = indicators.rows_to_refresh(Warehouse(fresh_dir(spark, "frames-test")).read(spark, "indicators"), bars)
+    assert "unboundedfollowing" not in needed._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_bucketed_bars_are_not_shuffled(spark):
     first = dt.date(2021, 1, 1)
     rows = [(s, first + dt.timedelta(days=n), float(n * 7 % 50)) for s in ("A", "B", "C") for n in range(60)]
