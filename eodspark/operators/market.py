@@ -38,8 +38,20 @@ def _smoothed(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def _oscillators(bars: pd.DataFrame) -> pd.DataFrame:
-    """Relative strength and average true range of one symbol's bars."""
+def _average(values: np.ndarray, bars: int) -> np.ndarray:
+    """Mean of each value and those before it, ``bars`` in all, added up from
+    the earliest on. There is none before that many values."""
+    found = np.full(len(values), np.nan)
+    if len(values) >= bars:
+        total = np.zeros(len(values) - bars + 1)
+        for first in range(bars):
+            total += values[first:first + len(total)]
+        found[bars - 1:] = total / bars
+    return found
+
+
+def _trend(bars: pd.DataFrame) -> pd.DataFrame:
+    """One symbol's bars with all measures of trend."""
     bars = bars.sort_values("trade_date", ignore_index=True)
     close = bars["close"].to_numpy()
     prior = np.append(np.nan, close[:-1])
@@ -49,28 +61,22 @@ def _oscillators(bars: pd.DataFrame) -> pd.DataFrame:
     moved = gain + loss
     moved[moved == 0] = np.nan
     reach = np.maximum(bars["high"], prior) - np.minimum(bars["low"], prior)
-    return bars.drop(columns=["high", "low"]).assign(rsi_14=100 * gain / moved, atr_14=_smoothed(reach.to_numpy()))
+    averages = {f"sma_{n}": _average(close, n) for n in AVERAGED}
+    return bars.drop(columns=["high", "low"]).assign(**averages, rsi_14=100 * gain / moved, atr_14=_smoothed(reach.to_numpy()))
 
 
 def trend_indicators(adjusted: DataFrame) -> DataFrame:
     """Moving averages, relative strength index and average true range of every
     bar that has a high, a low and a close; null until there are enough bars.
 
-    The averages are windows. Smoothing refers to its own previous value, which
-    no window can, so it runs per symbol in pandas, on the partitioning and
-    order that the windows left.
+    Smoothing refers to its own previous value, which no window can, and a window
+    would add up the bars of an average anew for every bar. So both run per
+    symbol in numpy and pandas.
     """
-    by_day = Window.partitionBy("symbol").orderBy("trade_date")
-
-    def average(bars: int) -> Column:
-        frame = by_day.rowsBetween(1 - bars, 0)
-        return F.when(F.count("*").over(frame) == bars, F.avg("close").over(frame)).alias(f"sma_{bars}")
-
-    averaged = (adjusted.filter("high is not null and low is not null and close is not null")
-                .select(*BAR_KEY, "high", "low", "close", *map(average, AVERAGED)))
-    return (averaged.groupBy("symbol")
-            .applyInPandas(_oscillators, "symbol string, trade_date date, close double, sma_50 double, sma_200 double, "
-                                         "rsi_14 double, atr_14 double"))
+    known = adjusted.filter("high is not null and low is not null and close is not null")
+    return (known.select(*BAR_KEY, "high", "low", "close").groupBy("symbol")
+            .applyInPandas(_trend, "symbol string, trade_date date, close double, sma_50 double, sma_200 double, "
+                                   "rsi_14 double, atr_14 double"))
 
 
 def market_breadth(adjusted: DataFrame, weeks: int = 52) -> DataFrame:

@@ -44,6 +44,14 @@ def test_trend_of_steady_and_flat_prices(spark):
     assert found["FLAT", _day(19)].rsi_14 is None and found["FLAT", _day(19)].atr_14 == 0
 
 
+def test_averages_add_up_no_frame_per_bar(spark):
+    found = market.trend_indicators(_bars(spark, [("A", _day(n), 2.0, 1.0, n * 0.1) for n in range(201)]))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    averages = {r.trade_date: r.sma_200 for r in found.collect()}
+    assert averages[_day(198)] is None
+    assert [averages[_day(n)] for n in (199, 200)] == [pytest.approx(9.95), pytest.approx(10.05)]
+
+
 def test_index_counts_members_from_their_day_on(spark):
     bars = _bars(spark, [(s, _day(n), None, None, c) for s, closes in {"AAA": [10.0, 11.0, 22.0], "BBB": [10.0, 20.0, 10.0]}.items()
                          for n, c in enumerate(closes)])
