@@ -168,6 +168,16 @@ def test_a_failed_load_can_be_repeated(spark, monkeypatch):
         assert [wh.read(spark, name).count() for name in ("rejects", "load_marks", "loaded_files")] == [1, 1, 1]
 
 
+def test_an_ingest_stages_its_rows_once(spark, monkeypatch):
+    rows = spark.createDataFrame([("a.csv", 0, *("23-JUN-2021" if c == "timestamp" else "1" for c in PRICE_FIELDS))],
+                                 "source_file string, row_index long, " + ", ".join(f"`{c}` string" for c in PRICE_FIELDS))
+    files = spark.createDataFrame([("a.csv", "SYMBOL")], "source_file string, header_line string")
+    staged, stage = [], ingest.Staging.__call__
+    monkeypatch.setattr(ingest.Staging, "__call__", lambda self, df, name: (staged.append(name), stage(self, df, name))[1])
+    assert ingest.ingest_bars(spark, rows, files, Warehouse(fresh_dir(spark, "once-test")), dt.datetime(2021, 8, 1)).count() == 1
+    assert staged == ["files", "ranked"]
+
+
 def _rows(df):
     return sorted(map(tuple, df.select(sorted(df.columns)).collect()), key=str)
 
